@@ -154,32 +154,21 @@ def top_sources_with_tail(
 
     A NULL source in the top keeps its NULL label; a real source named like
     the tail merges with it. The tail row is absent when there are at most
-    ``top_n`` sources. Uses a distributed top-k and one-row totals, so no step
-    needs every source in one task. Columns: source_group, attributed_revenue,
-    plus the all-source total as ``_grand``.
+    ``top_n`` sources. The top is a distributed top-k; the tail is every other
+    source, found by a null-safe anti-join against those ``top_n`` rows, and
+    summed with map-side partial aggregation. Columns: source_group, ``_rev``
+    (an exact decimal).
     """
     money = F.col("attributed_revenue").cast("decimal(38,2)")
     ranked = by_source.select("source", money.alias("_rev"), "attributed_revenue")
     top = ranked.orderBy(*_rank_order()).limit(top_n).select("source", "_rev")
-    totals = ranked.agg(
-        F.sum("_rev").alias("_grand"),
-        F.count(F.lit(1)).alias("_sources"),
-        F.count("_rev").alias("_valued"),
-    )
-    top_totals = top.agg(F.sum("_rev").alias("_top_sum"), F.count("_rev").alias("_top_valued"))
-    tail_sum = F.coalesce(F.col("_grand"), F.lit(0)) - F.coalesce(F.col("_top_sum"), F.lit(0))
+    rest = ranked.join(top.select(F.col("source").alias("_top")), F.col("source").eqNullSafe(F.col("_top")), "left_anti")
     tail = (
-        totals.crossJoin(top_totals)
-        .filter(F.col("_sources") > F.lit(top_n))
-        .select(
-            F.lit(tail_label).alias("source"),
-            F.when(F.col("_valued") > F.col("_top_valued"), tail_sum).alias("_rev"),
-        )
-    )
-    grouped = top.unionByName(tail).groupBy(F.col("source").alias("source_group")).agg(
-        F.sum("_rev").alias("_rev")
+        rest.agg(F.sum("_rev").alias("_rev"), F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 0)
+        .select(F.lit(tail_label).alias("source"), "_rev")
     )
-    return grouped.crossJoin(totals.select("_grand"))
+    return top.unionByName(tail).groupBy(F.col("source").alias("source_group")).agg(F.sum("_rev").alias("_rev"))
 
 
 def _report_order(tail_label: str):
@@ -202,7 +191,8 @@ def attribution_report(by_source: DataFrame, top_n: int = 9, tail_label: str = O
     by revenue, highest first, the tail last.
     """
     g = top_sources_with_tail(by_source, top_n, tail_label)
-    share = F.when(F.col("_grand") != 0, F.round(F.col("_rev") / F.col("_grand"), 2))
+    grand = F.sum("_rev").over(Window.partitionBy())
+    share = F.when(grand != 0, F.round(F.col("_rev") / grand, 2))
     return (
         g.select(
             "source_group",

@@ -162,22 +162,21 @@ def campaign_totals(campaigns: DataFrame) -> DataFrame:
 def campaign_vs_average(campaigns: DataFrame) -> DataFrame:
     """Each campaign against mean reach and blended efficiency, the chart's guide lines.
 
-    The guide lines are a one-row aggregate broadcast to every campaign.
+    The guide lines are global aggregates evaluated once as scalar subqueries.
     """
-    guides = campaigns.agg(
-        F.avg(COMPANIES).cast("double").alias("mean_companies"),
-        ratio(F.sum(PIPELINE), F.sum(COMPANIES)).alias("blended_value"),
-    )
-    c = campaigns.crossJoin(F.broadcast(guides))
+    mean_companies = campaigns.agg(F.avg(COMPANIES).cast("double")).scalar()
+    blended = campaigns.agg(ratio(F.sum(PIPELINE), F.sum(COMPANIES))).scalar()
     value = ratio(PIPELINE, COMPANIES)
-    return c.select(
+    return campaigns.select(
         _c(CAMPAIGN).alias("campaign"),
         _c(COMPANIES).alias("companies_touched"),
         value.alias("value_per_company"),
-        "mean_companies",
-        "blended_value",
-        (F.col(COMPANIES) >= F.col("mean_companies")).alias("above_avg_scale"),
-        (value >= F.col("blended_value")).alias("above_avg_efficiency"),
+        mean_companies.alias("mean_companies"),
+        blended.alias("blended_value"),
+    ).select(
+        "*",
+        (F.col("companies_touched") >= F.col("mean_companies")).alias("above_avg_scale"),
+        (F.col("value_per_company") >= F.col("blended_value")).alias("above_avg_efficiency"),
     )
 
 

@@ -406,20 +406,16 @@ def session_id_audit(touches: DataFrame) -> DataFrame:
 def lookback_coverage(orders: DataFrame, pixel: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Flag orders whose lookback starts before the event log does.
 
-    The log start is a one-row global aggregate, broadcast to every order.
+    The log start is a global aggregate evaluated once as a scalar subquery.
     """
-    log_start = pixel.agg(F.min("timestamp_ms").alias("_log_ms")).select(
-        epoch_ms_to_timestamp("_log_ms").alias("log_start")
-    )
+    log_start = epoch_ms_to_timestamp(pixel.agg(F.min("timestamp_ms")).scalar())
     lookback_start = F.col("order_timestamp") - F.expr(f"INTERVAL {lookback_days} DAYS")
-    o = orders.select("order_id", "order_timestamp").crossJoin(F.broadcast(log_start))
-    return o.select(
+    return orders.select(
         "order_id",
         "order_timestamp",
         lookback_start.alias("lookback_start"),
-        "log_start",
-        (lookback_start >= F.col("log_start")).alias("has_full_lookback"),
-    )
+        log_start.alias("log_start"),
+    ).withColumn("has_full_lookback", F.col("lookback_start") >= F.col("log_start"))
 
 
 def time_to_purchase(sessions: DataFrame, orders: DataFrame) -> DataFrame:

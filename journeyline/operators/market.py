@@ -68,16 +68,13 @@ def opportunity_sizing(
     """Potential new ARR for conservative, moderate and optimistic value per company.
 
     Conservative uses the campaigns' blended value per company, optimistic a
-    given value, moderate their midpoint. Inputs are one-row aggregates.
+    given value, moderate their midpoint. The campaign inputs are global
+    aggregates evaluated once as scalar subqueries.
     """
-    tam = merchants.select(_tier(F.col("gmv"), tiers).alias("_t")).agg(
-        F.count("_t").alias("tam")
-    )
-    blended = campaigns.agg(
-        ratio(F.sum(PIPELINE), F.sum(COMPANIES)).alias("_blended"),
-        ratio(F.sum(ARR), F.sum(PIPELINE)).alias("win_rate"),
-    )
-    inputs = tam.crossJoin(blended)
+    tam = merchants.select(_tier(F.col("gmv"), tiers).alias("_t")).agg(F.count("_t").alias("tam"))
+    blended = campaigns.agg(ratio(F.sum(PIPELINE), F.sum(COMPANIES))).scalar()
+    win_rate = campaigns.agg(ratio(F.sum(ARR), F.sum(PIPELINE))).scalar()
+    inputs = tam.select("tam", blended.alias("_blended"), win_rate.alias("win_rate"))
     scenarios = F.array(
         F.struct(F.lit(0).alias("_i"), F.lit("conservative").alias("scenario"), F.col("_blended").alias("value_per_company")),
         F.struct(

@@ -160,12 +160,18 @@ UNIQUE_ORDERS_SQL = _with(UNIQUE_ORDERS) + """
 SELECT order_id, order_timestamp, order_datetime, order_total, order_month, ip, event_id FROM uo"""
 
 
+# Mean order value rounded half-up to cents, in exact integer arithmetic.
+HALF_UP_AVG = """(sign(sum(round(order_total * 100)::HUGEINT))
+       * ((abs(sum(round(order_total * 100)::HUGEINT)) * 2 + count(*)) // (2 * nullif(count(*), 0)))
+       / 100.0)::DOUBLE"""
+
+
 def _monthly_sql(fmt: str, count: str) -> str:
     return _with(FIRST_BY_PROCESSED) + f"""
 SELECT store, strftime(date_trunc('month', order_date), '{fmt}') AS order_month,
        {count} AS order_count,
        round(sum(order_total::DECIMAL(18,2)), 2)::DOUBLE AS total_revenue,
-       round(sum(order_total::DECIMAL(18,2)) / count(*), 2)::DOUBLE AS avg_order_value
+       """ + HALF_UP_AVG + """ AS avg_order_value
 FROM firsts
 GROUP BY store, date_trunc('month', order_date)
 ORDER BY store NULLS FIRST, date_trunc('month', order_date) NULLS FIRST"""
@@ -178,12 +184,12 @@ MONTHLY_ORDERS_TOTALS = _with(FIRST_BY_PROCESSED) + """
 SELECT store, strftime(date_trunc('month', order_date), '%b %Y') AS order_month,
        count(DISTINCT order_id) AS order_count,
        round(sum(order_total::DECIMAL(18,2)), 2)::DOUBLE AS total_revenue,
-       round(sum(order_total::DECIMAL(18,2)) / count(*), 2)::DOUBLE AS avg_order_value,
+       """ + HALF_UP_AVG + """ AS avg_order_value,
        false AS is_total
 FROM firsts GROUP BY store, date_trunc('month', order_date)
 UNION ALL
 SELECT NULL, NULL, count(*), round(sum(order_total::DECIMAL(18,2)), 2)::DOUBLE,
-       round(sum(order_total::DECIMAL(18,2)) / nullif(count(*), 0), 2)::DOUBLE, true
+       """ + HALF_UP_AVG + """, true
 FROM firsts"""
 
 ORDER_DEDUP_DISAGREEMENT = _with(CONVERSIONS) + """,

@@ -85,7 +85,7 @@ def pixel_export_lines(export_lines: DataFrame, header: str = schemas.PIXEL_CSV_
     lines = lines.withColumn("_f", f)
 
     def field(i: int) -> Column:
-        return F.col("_f")[i]
+        return F.get(F.col("_f"), i)
 
     ts_text, eid_text, oid_text, pat_text, tot_text = field(0), field(10), field(7), field(8), field(9)
     ts_value = _whole_number(ts_text)
@@ -201,7 +201,7 @@ def read_campaigns_csv(export_lines: DataFrame) -> DataFrame:
     data = files.filter(F.col("line_no") > 1)
 
     def field(i: int) -> Column:
-        return _empty_to_null(F.col("_f")[i])
+        return _empty_to_null(F.get(F.col("_f"), i))
 
     def ts(i: int) -> Column:
         text = field(i)
