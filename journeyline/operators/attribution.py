@@ -159,9 +159,8 @@ def top_sources_with_tail(
     summed with map-side partial aggregation. Columns: source_group, ``_rev``
     (an exact decimal).
     """
-    money = F.col("attributed_revenue").cast("decimal(38,2)")
-    ranked = by_source.select("source", money.alias("_rev"), "attributed_revenue")
-    top = ranked.orderBy(*_rank_order()).limit(top_n).select("source", "_rev")
+    ranked = by_source.select("source", F.col("attributed_revenue").cast("decimal(38,2)").alias("_rev"))
+    top = ranked.orderBy(F.col("_rev").desc_nulls_last(), F.col("source").asc_nulls_last()).limit(top_n)
     rest = ranked.join(top.select(F.col("source").alias("_top")), F.col("source").eqNullSafe(F.col("_top")), "left_anti")
     tail = (
         rest.agg(F.sum("_rev").alias("_rev"), F.count(F.lit(1)).alias("_n"))

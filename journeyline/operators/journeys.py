@@ -67,41 +67,80 @@ def touch_events(pixel: DataFrame, own_domain: str) -> DataFrame:
     )
 
 
-def mark_ip_sessions(events: DataFrame) -> DataFrame:
-    """Add per-IP session marks to collapsed events.
+def _gap_bucket() -> Column:
+    return F.floor(F.col("ts_ms") / F.lit(GAP_BUCKET_MS))
 
-    ``prev_ms`` is the time of the IP's previous event row in (time, event_id)
-    order (equal to ``ts_ms`` for a tie), ``is_start`` is 1 when the row
-    opens a session for the IP, and ``ip_session`` counts the IP's session
-    starts up to and including the row.
-    """
-    g = F.floor(F.col("ts_ms") / F.lit(GAP_BUCKET_MS))
-    e = events.withColumn("_g", g)
-    in_bucket = Window.partitionBy("ip", "_g").orderBy("ts_ms", "event_id")
-    e = e.withColumn("_prev_in_bucket", F.lag("ts_ms").over(in_bucket))
 
-    buckets = e.groupBy("ip", "_g").agg(F.max("ts_ms").alias("_bmax"))
-    by_ip = Window.partitionBy("ip").orderBy("_g")
-    buckets = buckets.select("ip", "_g", F.lag("_bmax").over(by_ip).alias("_prev_bmax"))
+def ip_gap_buckets(times: DataFrame) -> DataFrame:
+    """Per (ip, gap bucket): what a bucket needs to know about the buckets before it.
 
-    e = e.join(buckets, ["ip", "_g"], "inner")
-    prev = F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_bmax"))
-    e = e.withColumn("prev_ms", prev).withColumn(
-        "is_start",
-        F.when(prev.isNull() | (F.col("ts_ms") - prev >= F.lit(NEW_SESSION_GAP_MS)), F.lit(1)).otherwise(F.lit(0)),
+    ``times`` has ``ip`` and ``ts_ms`` (repeats allowed; they are collapsed
+    first with map-side combining). Returns one row per non-empty bucket with
+    ``_prev_bmax`` (the last event time of the IP's previous non-empty bucket),
+    ``_first_start`` (1 when the bucket's first event opens a session) and
+    ``_offset`` (session starts of the IP in all earlier buckets). This table
+    has at most one row per IP per 30 minutes of activity.
+    """
+    gap = F.lit(NEW_SESSION_GAP_MS)
+    distinct = times.select("ip", "ts_ms").distinct().withColumn("_g", _gap_bucket())
+    in_bucket = Window.partitionBy("ip", "_g").orderBy("ts_ms")
+    prev = F.lag("ts_ms").over(in_bucket)
+    inner = distinct.withColumn(
+        "_inner_start", F.when(prev.isNotNull() & (F.col("ts_ms") - prev >= gap), 1).otherwise(0)
+    )
+    buckets = inner.groupBy("ip", "_g").agg(
+        F.min("ts_ms").alias("_bmin"),
+        F.max("ts_ms").alias("_bmax"),
+        F.sum("_inner_start").alias("_inner_n"),
     )
-    e = e.withColumn(
-        "_run", F.sum("is_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    by_ip = Window.partitionBy("ip").orderBy("_g")
+    prev_bmax = F.lag("_bmax").over(by_ip)
+    buckets = buckets.select(
+        "ip",
+        "_g",
+        "_inner_n",
+        prev_bmax.alias("_prev_bmax"),
+        F.when(prev_bmax.isNull() | (F.col("_bmin") - prev_bmax >= gap), 1).otherwise(0).alias("_first_start"),
     )
-    starts = e.groupBy("ip", "_g").agg(F.sum("is_start").alias("_n"))
-    offsets = starts.select(
+    return buckets.select(
         "ip",
         "_g",
+        "_prev_bmax",
+        "_first_start",
         F.coalesce(
-            F.sum("_n").over(by_ip.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum(F.col("_inner_n") + F.col("_first_start")).over(by_ip.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
         ).alias("_offset"),
     )
-    e = e.join(offsets, ["ip", "_g"], "inner")
+
+
+def mark_ip_sessions(events: DataFrame, times: DataFrame | None = None) -> DataFrame:
+    """Add per-IP session marks to collapsed events.
+
+    ``prev_ms`` is the time of the IP's previous event row in (time, event_id)
+    order (equal to ``ts_ms`` for a tie), ``is_start`` is 1 when the row
+    opens a session for the IP, and ``ip_session`` counts the IP's session
+    starts up to and including the row.
+
+    One window pass over ``(ip, gap bucket)`` finds each row's predecessor
+    inside its bucket and counts the session starts that need no outside
+    information. The per-bucket summary of ``ip_gap_buckets`` supplies what
+    crosses bucket edges. ``times`` is an ``(ip, ts_ms)`` view of the same
+    events for that summary; pass a narrow scan so the wide event rows are
+    shuffled only once.
+    """
+    gap = F.lit(NEW_SESSION_GAP_MS)
+    in_bucket = Window.partitionBy("ip", "_g").orderBy("ts_ms", "event_id")
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    e = events.withColumn("_g", _gap_bucket()).withColumn("_prev_in_bucket", F.lag("ts_ms").over(in_bucket))
+    inner_start = F.when(
+        F.col("_prev_in_bucket").isNotNull() & (F.col("ts_ms") - F.col("_prev_in_bucket") >= gap), 1
+    ).otherwise(0)
+    e = e.withColumn("_inner_start", inner_start).withColumn("_inner_run", F.sum("_inner_start").over(running))
+
+    buckets = ip_gap_buckets(times if times is not None else events.select("ip", "ts_ms"))
+    e = e.join(buckets, ["ip", "_g"], "inner")
+    first_in_bucket = F.col("_prev_in_bucket").isNull()
     return e.select(
         "ip",
         "ts_ms",
@@ -109,9 +148,9 @@ def mark_ip_sessions(events: DataFrame) -> DataFrame:
         "session_id",
         "source",
         "copies",
-        "prev_ms",
-        "is_start",
-        (F.col("_offset") + F.col("_run")).cast("long").alias("ip_session"),
+        F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_bmax")).alias("prev_ms"),
+        F.when(first_in_bucket, F.col("_first_start")).otherwise(F.col("_inner_start")).cast("int").alias("is_start"),
+        (F.col("_offset") + F.col("_first_start") + F.col("_inner_run")).cast("long").alias("ip_session"),
     )
 
 
@@ -199,7 +238,10 @@ def build_journeys(
 ) -> Journeys:
     """Unique orders, their touches and their sessions from the pixel events."""
     orders = unique_orders(pixel, since)
-    marked = mark_ip_sessions(touch_events(pixel, own_domain))
+    times = pixel.filter(F.col("ip").isNotNull() & F.col("timestamp_ms").isNotNull()).select(
+        "ip", F.col("timestamp_ms").alias("ts_ms")
+    )
+    marked = mark_ip_sessions(touch_events(pixel, own_domain), times)
     density = pixel.select("ip", "timestamp_ms")
     pairs = lookback_join(
         journey_orders(orders).select("order_id", "ip", "order_ms", "order_timestamp", "order_total", "order_month"),
