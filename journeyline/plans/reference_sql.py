@@ -602,12 +602,22 @@ GROWTH_GAP = (
 )
 
 # Every reference query, by the name of the job it checks.
+# Landed events: every delivered row as it is, with the UTC date of its event time.
+LANDED_EVENTS = "SELECT *, CAST(epoch_ms(timestamp_ms) AS DATE) AS event_date FROM pixel_events"
+
+# Events keyed by id: one row per distinct event id (copies of an id are identical).
+EVENTS_BY_ID = """
+SELECT * FROM pixel_events
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
+"""
+
 BY_NAME = {
     "scan_pixel": SCAN_PIXEL,
     "scan_tenants": SCAN_TENANTS,
     "normalize_store": NORMALIZE_STORE,
     "order_events": ORDER_EVENTS,
     "unique_orders": UNIQUE_ORDERS_SQL,
+    "upsert_pixel_events": EVENTS_BY_ID,
     "monthly_orders": MONTHLY_ORDERS,
     "materialize_source": MONTHLY_ORDERS,
     "monthly_orders_report": MONTHLY_ORDERS_REPORT,

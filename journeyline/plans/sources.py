@@ -26,6 +26,7 @@ from journeyline.sources.store import TableStore
 from journeyline.sources.tables import read_table
 from journeyline.sources.tables import scan_pixel as scan_pixel_table
 from journeyline.sources.tables import scan_tenants as scan_tenants_table
+from journeyline.streaming import merge
 
 COUNTS = T.StructType([T.StructField("name", T.StringType()), T.StructField("row_count", T.LongType())])
 
@@ -148,3 +149,13 @@ def build_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         store.write(name, df)
         counts.append((name, store.row_count(name)))
     return spark.createDataFrame(counts, COUNTS).select(F.col("name").alias("page_query"), "row_count")
+
+
+def upsert_pixel_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the event deliveries day by day into a table keyed by event id; return the table.
+
+    The table lives in the store of ``data_dir`` under ``pixel_events_by_id``,
+    so a rerun resumes after the last merged day and inserts nothing twice.
+    """
+    root = join_path(TableStore.for_data(spark, data_dir).root, "pixel_events_by_id")
+    return merge.merge_by_day(pixel(spark, data_dir), root).read()

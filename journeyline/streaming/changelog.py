@@ -1,0 +1,116 @@
+"""A keyed result table kept current by micro-batches and merged on read.
+
+Spark's file sink only appends, so a table keyed by an id (one row per order,
+one row per store and month) is kept here as a change log: every micro-batch
+writes the new current rows of the keys it touched into a folder of its own,
+tagged with the batch id, and readers take per key the row of the highest
+batch. The per-key choice is an aggregate (``max_by``), so readers shuffle on
+the key with map-side combining and no key's history lands whole in one task.
+
+Batch folders count only after their record is appended to ``_batches``, so a
+batch that fails midway is invisible. Structured Streaming replays a failed
+batch id with the same input; the replay writes a fresh folder and a newer
+record for the same id, and readers use the newest record of each id, so a
+replay never double counts. ``compact`` folds everything up to a batch into
+one base folder, which keeps reads proportional to the number of keys rather
+than the number of batches.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from journeyline.session import join_path
+
+BATCH_COL = "_batch"
+
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+
+class KeyedChangelog:
+    """Current rows per key, maintained batch by batch under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.schema = schema
+        self.stored_schema = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+
+    def _log_path(self) -> str:
+        return join_path(self.root, "_batches")
+
+    def _log(self) -> list:
+        """Newest record of every batch id (small: one row per batch), oldest batch first."""
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path())
+            rows = log.collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        newest: dict[int, object] = {}
+        for row in sorted(rows, key=lambda r: r["committed_at"]):
+            newest[row["batch_id"]] = row
+        return [newest[b] for b in sorted(newest)]
+
+    def _record(self, batch_id: int, kind: str, path: str) -> None:
+        record = self.spark.createDataFrame(
+            [(int(batch_id), kind, path, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA
+        )
+        record.coalesce(1).write.mode("append").parquet(self._log_path())
+
+    def write_batch(self, batch_id: int, rows: DataFrame) -> None:
+        """Store the current rows of the keys changed by ``batch_id``."""
+        path = join_path(self.root, f"b{int(batch_id):012d}-{uuid.uuid4().hex[:12]}")
+        tagged = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
+            BATCH_COL, F.lit(int(batch_id)).cast("long")
+        )
+        tagged.write.mode("errorifexists").parquet(path)
+        self._record(batch_id, "delta", path)
+
+    def _paths(self, before: int | None) -> list[str]:
+        records = [r for r in self._log() if before is None or r["batch_id"] < before]
+        start = 0
+        for i, r in enumerate(records):
+            if r["kind"] == "base":
+                start = i
+        return [r["path"] for r in records[start:]]
+
+    def history(self, before: int | None = None) -> DataFrame:
+        """Every stored row version (with ``_batch``) of batches before ``before``."""
+        paths = self._paths(before)
+        if not paths:
+            return self.spark.createDataFrame([], self.stored_schema)
+        return self.spark.read.schema(self.stored_schema).parquet(*paths)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """One row per key: its row from the latest batch before ``before`` (all batches if None)."""
+        values = [f.name for f in self.schema.fields if f.name not in self.key]
+        latest = self.history(before).groupBy(*self.key).agg(
+            F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COL)).alias("_row")
+        )
+        return latest.select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def batches(self) -> list[int]:
+        """Committed batch ids, oldest first."""
+        return [r["batch_id"] for r in self._log()]
+
+    def compact(self, through: int) -> None:
+        """Fold all batches up to ``through`` into one base folder recorded under that id."""
+        base = self.current(before=through + 1)
+        path = join_path(self.root, f"base{int(through):012d}-{uuid.uuid4().hex[:12]}")
+        base.withColumn(BATCH_COL, F.lit(int(through)).cast("long")).write.mode("errorifexists").parquet(path)
+        self._record(through, "base", path)
