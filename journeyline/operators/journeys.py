@@ -238,6 +238,22 @@ def build_journeys(
 ) -> Journeys:
     """Unique orders, their touches and their sessions from the pixel events."""
     orders = unique_orders(pixel, since)
+    return journeys_of_orders(orders, pixel, own_domain, lookback_days, hot_rows, bucket_ms)
+
+
+def journeys_of_orders(
+    orders: DataFrame,
+    pixel: DataFrame,
+    own_domain: str,
+    lookback_days: int = LOOKBACK_DAYS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    bucket_ms: int | None = None,
+) -> Journeys:
+    """Touches and sessions of the given unique orders.
+
+    ``pixel`` must hold every event of each order's IP within the order's
+    lookback; events of other IPs or times are allowed and ignored.
+    """
     times = pixel.filter(F.col("ip").isNotNull() & F.col("timestamp_ms").isNotNull()).select(
         "ip", F.col("timestamp_ms").alias("ts_ms")
     )

@@ -144,3 +144,39 @@ def test_merge_by_day_inserts_each_id_once_and_resumes(spark, scratch_dir):
     # The fourth day only re-delivers id 2, so its record has no data.
     days = {r["batch_date"]: r["path"] for r in again.log()}
     assert len(days) == 4 and sum(p is None for p in days.values()) == 1
+
+
+def test_stream_attribution_credits_a_late_touch_inside_the_lookback(spark, scratch_dir):
+    from journeyline.operators import attribution as attr
+    from journeyline.operators import journeys as jo
+    from journeyline.streaming import attribution
+
+    landing, root, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "root", "ckpt"))
+    hour = 3_600_000
+    on_time = [
+        event(21, BASE_MS - 5 * hour, utm_source="newsletter"),
+        event(22, BASE_MS - 1 * hour, utm_source="search"),
+        order(23, BASE_MS, 31, total=90.0),
+        event(24, BASE_MS - 2 * hour, ip="10.0.0.2", utm_source="other"),
+    ]
+    # Arrives last although it happened first: a touch 3 days before the order,
+    # plus one 40 days before it, outside the lookback.
+    late = [
+        event(25, BASE_MS - 3 * DAY_MS, utm_source="social"),
+        event(26, BASE_MS - 40 * DAY_MS, utm_source="print"),
+    ]
+    _deliver(spark, landing, 0, on_time)
+    _deliver(spark, landing, 1, late)
+    query = attribution.start_attribution_report(
+        ingest.read_event_stream(spark, landing + "/c*", 1), root, ckpt, "larkfield.example", since="2023-01-01"
+    )
+    _run(query)
+    got = {r["source"]: r["attributed_revenue"] for r in attribution.revenue_by_source_table(spark, root).collect()}
+    j = jo.build_journeys(frame(spark, on_time + late), "larkfield.example", since="2023-01-01")
+    want = {
+        r["source"]: r["attributed_revenue"]
+        for r in attr.revenue_by_source(attr.normalize_weights(attr.u_shaped_weights(j.sessions))).collect()
+    }
+    assert got == want
+    assert "social" in got and "print" not in got
+    assert abs(sum(got.values()) - 90.0) < 0.02
