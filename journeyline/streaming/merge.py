@@ -60,7 +60,12 @@ class EventTable:
         return join_path(self.root, "_merged")
 
     def log(self) -> list:
-        """Newest record per merged batch date (a few hundred rows a year), oldest date first."""
+        """Every merge record (a few hundred rows a year), oldest first.
+
+        A day merged twice has two records; the second holds no data, since
+        every id it carries was already present. The table is the union of
+        all recorded folders, which holds each event id once.
+        """
         if self._records is None:
             try:
                 rows = self.spark.read.schema(MERGE_LOG_SCHEMA).parquet(self._log_path()).collect()
@@ -68,14 +73,11 @@ class EventTable:
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
                 rows = []
-            newest = {}
-            for row in sorted(rows, key=lambda r: r["merged_at"]):
-                newest[row["batch_date"]] = row
-            self._records = [newest[d] for d in sorted(newest)]
+            self._records = sorted(rows, key=lambda r: r["merged_at"])
         return self._records
 
     def merged_dates(self) -> list[dt.date]:
-        return [r["batch_date"] for r in self.log()]
+        return sorted({r["batch_date"] for r in self.log()})
 
     def _read(self, records: list) -> DataFrame:
         paths = [r["path"] for r in records if r["path"] is not None]

@@ -12,6 +12,8 @@ import os
 
 from events import BASE_MS, DAY_MS, event, frame, order, ts
 
+from pyspark.sql import functions as F
+
 from journeyline.operators import orders as od
 from journeyline.streaming import ingest, merge, orders
 from journeyline.streaming.changelog import KeyedChangelog
@@ -144,6 +146,11 @@ def test_merge_by_day_inserts_each_id_once_and_resumes(spark, scratch_dir):
     # The fourth day only re-delivers id 2, so its record has no data.
     days = {r["batch_date"]: r["path"] for r in again.log()}
     assert len(days) == 4 and sum(p is None for p in days.values()) == 1
+    # Merging the first day once more inserts nothing and keeps every row.
+    first_day = min(days)
+    again.merge_days(first_two_days.withColumn("batch_date", F.lit(first_day)).filter(F.col("event_id") == 1), [(first_day, 1, 1)])
+    assert sorted(r["event_id"] for r in again.read().collect()) == [1, 2, 3]
+    assert merge.EventTable(spark, root).read().count() == 3
 
 
 def test_stream_attribution_credits_a_late_touch_inside_the_lookback(spark, scratch_dir):
