@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeyline.llm import decontamination, packing, phrases, secret_scan, sharding, simhash, surrogates, toxicity
+from journeyline.llm import decontamination, lz_dedup, packing, phrases, secret_scan, sharding, simhash, suffix_dedup, surrogates, toxicity
 from journeyline.sources.tables import read_table
 
 #: Words in a run and differing bits of near duplicates.
@@ -59,6 +59,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(_documents(spark, data_dir), SHINGLE_WORDS, SHINGLE_BITS)
 
 
+def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that earlier documents have."""
+    kept = suffix_dedup.without_repeats(_documents(spark, data_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without runs of words that occur earlier in the corpus."""
+    kept = lz_dedup.without_repeats(_documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def phrase_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike every document is to an edited version of itself and to the next document."""
     return phrases.compared_with_edits(_documents(spark, data_dir))
