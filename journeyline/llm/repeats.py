@@ -25,6 +25,8 @@ _BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15
 _BASE = 0x5851F42D4C957F2D
 #: Bytes of text for each block of the exact search.
 BLOCK_BYTES = 16_000_000
+#: Bytes of text worked on at once; numbers about each byte take some twenty times that.
+CHUNK_BYTES = 4_000_000
 #: Sorts after every document with an id.
 LAST = (1 << 63) - 1
 
@@ -88,11 +90,23 @@ def unpacked(column: pa.Array) -> list[bytes]:
     return [read(x) for x in column.to_pylist()]
 
 
+def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes in ``column``, or one row if that is longer."""
+    for batch in batches:
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        edges = np.flatnonzero(np.diff(total // size, prepend=0, append=-1))
+        begin = 0
+        for end in edges.tolist():
+            if end > begin:
+                yield batch.slice(begin, end - begin)
+            begin = end
+
+
 def _repeated_anchors(docs: DataFrame, words: bool, length: int, gram: int) -> DataFrame:
     """``key`` and the ``places`` of the anchors that occur more than once in the corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chunks(batches, "text", CHUNK_BYTES):
             symbols = Symbols([(x or "").encode("utf-8", "surrogatepass") for x in batch.column("text").to_pylist()], words)
             position, hashes, text = symbols.anchors(length, gram)
             anchor = (hashes >> np.uint64(16)).view(np.int64)
@@ -150,7 +164,7 @@ def repeated_spans(docs: DataFrame, words: bool, length: int, gram: int, search:
     width = length - gram + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chunks(batches, "packed", CHUNK_BYTES // 2):
             symbols = Symbols(unpacked(batch.column("packed")), words)
             position, hashes, text = symbols.anchors(length, gram)
             places = batch.column("places")
