@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from journeyline.llm.repeats import covered, keyed, repeated_spans, unpacked
+from journeyline.llm.repeats import covered, unpacked, with_repeats
 
 LENGTH = 20
 #: Words whose hash is an anchor.
@@ -58,20 +58,23 @@ def _search(length: int):
     return run
 
 
-def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, removed, kept = [], [], []
-        for i, text in enumerate(unpacked(batch.column("packed"))):
-            words = text.split()
-            gone = covered(batch.column("spans")[i].values, len(words))
-            left = [w for w, out in zip(words, gone.tolist()) if not out] if gone.any() else words
-            sizes.append(len(words))
-            removed.append(len(words) - len(left))
-            kept.append(b" ".join(left))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
-            names=["doc_id", "n_words", "n_removed", "kept"],
-        )
+def _cleaned(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, removed, kept = [], [], []
+            for i, text in enumerate(unpacked(batch.column("packed"))):
+                words = text.split()
+                gone = covered(batch.column("spans")[i].values, len(words), length)
+                left = [w for w, out in zip(words, gone.tolist()) if not out] if gone.any() else words
+                sizes.append(len(words))
+                removed.append(len(words) - len(left))
+                kept.append(b" ".join(left))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
+                names=["doc_id", "n_words", "n_removed", "kept"],
+            )
+
+    return run
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -84,6 +87,5 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Equal rows keep the same words; different texts under one doc_id are read
     like one document, by the place of their words.
     """
-    spans = repeated_spans(docs, True, length, GRAM, _search(length))
-    rows = keyed(docs).join(spans, "key", "left").select("doc_id", "packed", "spans")
-    return rows.mapInArrow(_cleaned, "doc_id long, n_words long, n_removed long, kept binary")
+    rows = with_repeats(docs, True, length, GRAM, _search(length))
+    return rows.mapInArrow(_cleaned(length), "doc_id long, n_words long, n_removed long, kept binary")

@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from journeyline.llm.anchors import anchor_positions, mixed
@@ -24,13 +25,15 @@ from journeyline.llm.anchors import anchor_positions, mixed
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0x5851F42D4C957F2D
 #: Bytes of text for each block of the exact search.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 2_000_000
 #: Bytes of text worked on at once; numbers about each byte take some twenty times that.
 CHUNK_BYTES = 4_000_000
 #: Sorts after every document with an id.
 LAST = (1 << 63) - 1
 
 SPANS = "key long, start long, stop long"
+#: Stands for the end of any text.
+END = 1 << 60
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -70,19 +73,31 @@ class Symbols:
         return position[inside], hashes[inside], text[inside]
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """doc_id, ``key`` (of document and text), ``doc`` (its rank) and the compressed text as ``packed``."""
+def _keys() -> list[Column]:
+    """``key`` of a document and its text, and ``doc``, the document's rank."""
+    doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return [F.xxhash64(doc_id, text).alias("key"), F.coalesce(doc_id, F.lit(LAST)).alias("doc"), text.alias("text")]
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """``key``, ``doc`` and the compressed text of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            packed = [pack((text or "").encode("utf-8", "surrogatepass")) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "key", "doc")), pa.array(packed, pa.binary())], names=["doc_id", "key", "doc", "packed"])
+            packed = [pack(text.encode("utf-8", "surrogatepass")) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("doc"), pa.array(packed, pa.binary())], names=["key", "doc", "packed"])
+
+    # Without nulls both joins with the texts read one and the same exchange.
+    schema = T.StructType([T.StructField(c, t, False) for c, t in (("key", T.LongType()), ("doc", T.LongType()), ("packed", T.BinaryType()))])
+    return docs.select(*_keys()).mapInArrow(run, schema)
+
 
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    doc_id = F.col("doc_id").cast("long")
-    rows = docs.select(doc_id.alias("doc_id"), F.xxhash64(doc_id, text).alias("key"), F.coalesce(doc_id, F.lit(LAST)).alias("doc"), text.alias("text"))
-    return rows.mapInArrow(run, "doc_id long, key long, doc long, packed binary")
+def _copies(docs: DataFrame) -> DataFrame:
+    """Keys of the documents whose whole text an earlier document has."""
+    rows = docs.select(*_keys()).select("key", "doc", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
+    firsts = rows.groupBy("hash", "size").agg(F.min("doc").alias("first"))
+    return rows.join(firsts, ["hash", "size"]).where("doc > first").select("key").distinct()
 
 
 def unpacked(column: pa.Array) -> list[bytes]:
@@ -107,7 +122,7 @@ def _repeated_anchors(docs: DataFrame, words: bool, length: int, gram: int) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", CHUNK_BYTES):
-            symbols = Symbols([(x or "").encode("utf-8", "surrogatepass") for x in batch.column("text").to_pylist()], words)
+            symbols = Symbols([x.encode("utf-8", "surrogatepass") for x in batch.column("text").to_pylist()], words)
             position, hashes, text = symbols.anchors(length, gram)
             anchor = (hashes >> np.uint64(16)).view(np.int64)
             # Of an anchor that occurs often in this batch one row meets the rest of the corpus; the others go anywhere.
@@ -123,9 +138,7 @@ def _repeated_anchors(docs: DataFrame, words: bool, length: int, gram: int) -> D
                 names=["anchor", "key", "place", "more"],
             )
 
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.xxhash64(F.col("doc_id").cast("long"), text).alias("key"), text.alias("text"))
-    rows = rows.mapInArrow(run, "anchor long, key long, place int, more boolean")
+    rows = docs.select(*_keys()).select("key", "text").mapInArrow(run, "anchor long, key long, place int, more boolean")
     count = F.count(F.lit(1)).over(Window.partitionBy("anchor"))
     found = rows.withColumn("count", count).where("more or count > 1")
     return found.groupBy("key").agg(F.collect_set("place").alias("places"))
@@ -153,13 +166,14 @@ def _reach(position: np.ndarray, hashes: np.ndarray, width: int) -> tuple[np.nda
     return low, high
 
 
-def repeated_spans(docs: DataFrame, words: bool, length: int, gram: int, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """``key`` and ``spans`` (start, stop: in symbols) of what ``search`` finds repeated.
+def with_repeats(docs: DataFrame, words: bool, length: int, gram: int, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """doc_id, ``packed`` text and ``spans`` (start, stop: in symbols) of what ``search`` finds repeated.
 
     ``search`` gets a block of passages (``passage``, ``doc``, ``key``, ``place`` of
     its first symbol) and returns rows of ``SPANS``. All occurrences of a window
     are in one block, but for copies of a passage that a batch of documents
     already holds in an earlier document: their spans are known and pass through.
+    Whole copies of earlier texts are one span and are not searched.
     """
     width = length - gram + 1
 
@@ -193,18 +207,22 @@ def repeated_spans(docs: DataFrame, words: bool, length: int, gram: int, search:
         return pa.concat_tables([known, search(table.filter(pc.is_valid(table["passage"])))])
 
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    anchors = _repeated_anchors(docs, words, length, gram)
-    rows = keyed(docs).drop("doc_id").join(anchors, "key")
-    rows = rows.select("key", "doc", "packed", "places").mapInArrow(run, "anchor long, passage binary, doc long, key long, start long, stop long")
+    texts, copies = _packed(docs), _copies(docs)
+    anchors = _repeated_anchors(docs, words, length, gram).join(copies, "key", "left_anti")
+    rows = texts.join(anchors, "key").select("key", "doc", "packed", "places")
+    rows = rows.mapInArrow(run, "anchor long, passage binary, doc long, key long, start long, stop long")
     rows = rows.withColumn("block", F.pmod("anchor", F.lit(total // BLOCK_BYTES + 1)))
     found = rows.groupBy("block").applyInArrow(block, SPANS)
-    return found.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    found = found.union(copies.select("key", F.lit(0).cast("long"), F.lit(END)))
+    spans = found.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    doc_id = F.when(F.col("doc") != LAST, F.col("doc")).alias("doc_id")
+    return texts.join(spans, "key", "left").select(doc_id, "packed", "spans")
 
 
-def covered(spans: pa.Array, size: int) -> np.ndarray:
-    """True for each of ``size`` symbols that a span covers."""
+def covered(spans: pa.Array | None, size: int, length: int) -> np.ndarray:
+    """True for each of ``size`` symbols that a span covers; texts shorter than a window have no spans."""
     edges = np.zeros(size + 1, np.int64)
-    if spans is not None and len(spans):
+    if spans is not None and size >= length:
         np.add.at(edges, spans.field("start").to_numpy(), 1)
-        np.add.at(edges, spans.field("stop").to_numpy(), -1)
+        np.add.at(edges, np.minimum(spans.field("stop").to_numpy(), size), -1)
     return np.cumsum(edges[:-1]) > 0

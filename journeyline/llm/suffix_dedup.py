@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journeyline.llm.repeats import covered, keyed, repeated_spans, unpacked
+from journeyline.llm.repeats import covered, unpacked, with_repeats
 
 LENGTH = 50
 #: Bytes whose hash is an anchor.
@@ -110,19 +110,22 @@ def _search(length: int):
     return run
 
 
-def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for i, text in enumerate(unpacked(batch.column("packed"))):
-            gone = covered(batch.column("spans")[i].values, len(text))
-            kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-            spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-            rows.append((len(text), len(text) - len(kept), spans, kept))
-        sizes, removed, spans, kept = zip(*rows) if rows else ([], [], [], [])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
-        )
+def _cleaned(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for i, text in enumerate(unpacked(batch.column("packed"))):
+                gone = covered(batch.column("spans")[i].values, len(text), length)
+                kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+                rows.append((len(text), len(text) - len(kept), spans, kept))
+            sizes, removed, spans, kept = zip(*rows) if rows else ([], [], [], [])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
+                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+            )
+
+    return run
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -134,6 +137,5 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Documents with a null doc_id come after all others; rows with the same
     doc_id never count against each other.
     """
-    spans = repeated_spans(docs, False, length, GRAM, _search(length))
-    rows = keyed(docs).join(spans, "key", "left").select("doc_id", "packed", "spans")
-    return rows.mapInArrow(_cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    rows = with_repeats(docs, False, length, GRAM, _search(length))
+    return rows.mapInArrow(_cleaned(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
