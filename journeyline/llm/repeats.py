@@ -118,29 +118,33 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterato
 
 
 def _repeated_anchors(docs: DataFrame, words: bool, length: int, gram: int) -> DataFrame:
-    """``key`` and the ``places`` of the anchors that occur more than once in the corpus."""
+    """``key`` and the ``places`` of the anchors that occur in several texts, or for words again in their own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", CHUNK_BYTES):
+            firsts = {text: i for i, text in reversed([*enumerate(batch.column("text").to_pylist())])}
+            batch = batch.take(pa.array(sorted(firsts.values()), pa.int64()))
             symbols = Symbols([x.encode("utf-8", "surrogatepass") for x in batch.column("text").to_pylist()], words)
             position, hashes, text = symbols.anchors(length, gram)
             anchor = (hashes >> np.uint64(16)).view(np.int64)
-            # Of an anchor that occurs often in this batch one row meets the rest of the corpus; the others go anywhere.
-            order = np.argsort(anchor, kind="stable")
-            again = np.zeros(len(anchor), bool)
-            same = np.diff(anchor[order]) == 0
-            again[order[1:][same]] = True
-            more = again.copy()
-            more[order[:-1][same]] = True
+            # Of an anchor that several of these texts share one row meets the rest of the corpus; the others go anywhere.
+            order = np.lexsort((text, anchor))
+            first = np.flatnonzero(np.diff(anchor[order], prepend=-1))
+            sizes = np.diff(np.append(first, len(anchor)))
+            shared = (text[order[first]] != text[order[first + sizes - 1]]) | (words & (sizes > 1))
+            more, again = np.empty(len(anchor), bool), np.empty(len(anchor), bool)
+            more[order] = again[order] = np.repeat(shared, sizes)
+            again[order[first]] = False
             to = np.where(again, -1 - np.arange(len(anchor)), anchor)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(to), batch.column("key").take(pa.array(text)), pa.array((position - symbols.first[text]).astype(np.int32)), pa.array(more)],
-                names=["anchor", "key", "place", "more"],
+                [pa.array(to), *(batch.column(c).take(pa.array(text)) for c in ("key", "hash")), pa.array((position - symbols.first[text]).astype(np.int32)), pa.array(more)],
+                names=["anchor", "key", "hash", "place", "more"],
             )
 
-    rows = docs.select(*_keys()).select("key", "text").mapInArrow(run, "anchor long, key long, place int, more boolean")
-    count = F.count(F.lit(1)).over(Window.partitionBy("anchor"))
-    found = rows.withColumn("count", count).where("more or count > 1")
+    rows = docs.select(*_keys()).select("key", F.xxhash64("text").alias("hash"), "text")
+    rows = rows.mapInArrow(run, "anchor long, key long, hash long, place int, more boolean")
+    equal = Window.partitionBy("anchor")
+    found = rows.withColumn("more", F.col("more") | (F.min("hash").over(equal) != F.max("hash").over(equal))).where("more")
     return found.groupBy("key").agg(F.collect_set("place").alias("places"))
 
 
@@ -166,6 +170,14 @@ def _reach(position: np.ndarray, hashes: np.ndarray, width: int) -> tuple[np.nda
     return low, high
 
 
+def _in_earlier(passages: list[bytes], docs: np.ndarray) -> np.ndarray:
+    """True where a document before has the whole passage."""
+    known, first = np.zeros(len(passages), bool), {}
+    for i in np.argsort(docs, kind="stable").tolist():
+        known[i] = first.setdefault(passages[i], docs[i]) != docs[i]
+    return known
+
+
 def with_repeats(docs: DataFrame, words: bool, length: int, gram: int, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """doc_id, ``packed`` text and ``spans`` (start, stop: in symbols) of what ``search`` finds repeated.
 
@@ -190,21 +202,18 @@ def with_repeats(docs: DataFrame, words: bool, length: int, gram: int, search: C
             low, high, hashes, text = low[take], high[take] + length, hashes[take], text[take]
             start, stop = symbols.start[low], symbols.stop[high - 1]
             doc = batch.column("doc").to_numpy()[text]
-            order = np.argsort(doc, kind="stable")
-            passages: list[bytes | None] = [None] * len(low)
-            first: dict[bytes, int] = {}
-            for i in order.tolist():
-                passage = symbols.data[start[i] : stop[i]]
-                if first.setdefault(passage, doc[i]) == doc[i]:
-                    passages[i] = passage
+            passages = [symbols.data[s:e] for s, e in zip(start.tolist(), stop.tolist())]
+            passages = pa.array(passages, pa.binary(), mask=_in_earlier(passages, doc))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(passages, pa.binary()), pa.array(doc), batch.column("key").take(pa.array(text)), pa.array(low - symbols.first[text]), pa.array(high - symbols.first[text])],
+                [pa.array(hashes.view(np.int64)), passages, pa.array(doc), batch.column("key").take(pa.array(text)), pa.array(low - symbols.first[text]), pa.array(high - symbols.first[text])],
                 names=["anchor", "passage", "doc", "key", "start", "stop"],
             )
 
     def block(table: pa.Table) -> pa.Table:
-        known = table.filter(pc.is_null(table["passage"])).select(["key", "start", "stop"])
-        return pa.concat_tables([known, search(table.filter(pc.is_valid(table["passage"])))])
+        passages = table["passage"].to_pylist()
+        known = pc.is_null(table["passage"]).to_numpy() | _in_earlier(passages, table["doc"].to_numpy())
+        rest = search(table.filter(pa.array(~known)))
+        return pa.concat_tables([table.filter(pa.array(known)).select(["key", "start", "stop"]), rest])
 
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     texts, copies = _packed(docs), _copies(docs)
