@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from journeyline.llm.anchors import anchor_positions, mixed
+from journeyline.llm.storage import stored
 
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0x5851F42D4C957F2D
@@ -217,7 +218,8 @@ def with_repeats(docs: DataFrame, words: bool, length: int, gram: int, search: C
 
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     texts, copies = _packed(docs), _copies(docs)
-    anchors = _repeated_anchors(docs, words, length, gram).join(copies, "key", "left_anti")
+    # Stored, so that the shuffled anchors, the largest part, can go before passages are sent.
+    anchors = stored(_repeated_anchors(docs, words, length, gram).join(copies, "key", "left_anti"), "anchors")
     rows = texts.join(anchors, "key").select("key", "doc", "packed", "places")
     rows = rows.mapInArrow(run, "anchor long, passage binary, doc long, key long, start long, stop long")
     rows = rows.withColumn("block", F.pmod("anchor", F.lit(total // BLOCK_BYTES + 1)))
