@@ -28,7 +28,7 @@ _BASE = 0x5851F42D4C957F2D
 #: Bytes of text for each block of the exact search.
 BLOCK_BYTES = 2_000_000
 #: Bytes of text worked on at once; numbers about each byte take some twenty times that.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_500_000
 #: Sorts after every document with an id.
 LAST = (1 << 63) - 1
 
