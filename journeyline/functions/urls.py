@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A leading lower-case http(s) scheme, or one trailing slash.
-STORE_URL_NOISE = r"^https?://|/$"
+STORE_URL_NOISE = r"^https?://|/\z"
 
 # Host part of an http(s) URL, and its last two dot-separated labels.
 REFERRER_HOST = r"http[s]?://([^/]*)"
-LAST_TWO_LABELS = r"([^.]+\.[^.]+)$"
+LAST_TWO_LABELS = r"([^.]+\.[^.]+)\z"
 
 # Page paths of order confirmation pages; '_' is a LIKE wildcard on purpose.
 CONVERSION_PATH_LIKE = "%/thank_you"

@@ -467,7 +467,8 @@ def lookback_coverage(orders: DataFrame, pixel: DataFrame, lookback_days: int =
     The log start is a global aggregate evaluated once as a scalar subquery.
     """
     log_start = epoch_ms_to_timestamp(pixel.agg(F.min("timestamp_ms")).scalar())
-    lookback_start = F.col("order_timestamp") - F.expr(f"INTERVAL {lookback_days} DAYS")
+    # In microseconds: a calendar day can have 23 or 25 hours in the session's time zone.
+    lookback_start = F.timestamp_micros(F.unix_micros("order_timestamp") - F.lit(lookback_days * 86_400_000_000))
     return orders.select(
         "order_id",
         "order_timestamp",

@@ -55,7 +55,7 @@ def attribution_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship source job: the attribution report, stored as ``u_model``."""
-    return TableStore.for_data(spark, data_dir).write("u_model", attribution_report_table(spark, data_dir))
+    return TableStore.for_data(spark, data_dir).write("u_model", attribution_report_table(spark, data_dir), ordered=True)
 
 
 def attribution_report_plain(spark: SparkSession, data_dir: str) -> DataFrame:

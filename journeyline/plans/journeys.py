@@ -48,7 +48,7 @@ def session_distribution_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source job: orders per session-count bucket; stored as ``session_distribution``."""
-    return TableStore.for_data(spark, data_dir).write("session_distribution", session_distribution_table(spark, data_dir))
+    return TableStore.for_data(spark, data_dir).write("session_distribution", session_distribution_table(spark, data_dir), ordered=True)
 
 
 def session_distribution_pct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source job: orders, revenue and AOV per store and month; stored as ``monthly_orders``."""
-    return TableStore.for_data(spark, data_dir).write("monthly_orders", od.monthly_orders(pixel(spark, data_dir)))
+    return TableStore.for_data(spark, data_dir).write("monthly_orders", od.monthly_orders(pixel(spark, data_dir)), ordered=True)
 
 
 def monthly_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,9 @@ from journeyline.streaming import merge
 
 COUNTS = T.StructType([T.StructField("name", T.StringType()), T.StructField("row_count", T.LongType())])
 
+# Source results whose rows have an order that readers rely on.
+ORDERED_SOURCES = {"monthly_orders", "session_distribution", "u_model"}
+
 
 def scan_pixel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table read with its declared schema, unchanged."""
@@ -75,7 +78,7 @@ def read_campaigns_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly orders under its name and return the rows read back from the store."""
-    return TableStore.for_data(spark, data_dir).write("monthly_orders", od.monthly_orders(pixel(spark, data_dir)))
+    return TableStore.for_data(spark, data_dir).write("monthly_orders", od.monthly_orders(pixel(spark, data_dir)), ordered=True)
 
 
 def source_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -102,7 +105,7 @@ def refresh_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_data(spark, data_dir)
     counts = []
     for name, df in source_results(spark, data_dir).items():
-        store.write(name, df)
+        store.write(name, df, ordered=name in ORDERED_SOURCES)
         counts.append((name, store.row_count(name)))
     return spark.createDataFrame(counts, COUNTS).select(F.col("name").alias("source_name"), "row_count")
 

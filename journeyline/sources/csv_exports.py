@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from journeyline import schemas
 
-# A comma followed by an even number of double quotes up to the end of the line.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields while a line is split.
+FIELD_BREAK = "\0,\0"
 
 PIXEL_PREFIX = "pixel/"
 CAMPAIGN_PREFIX = "outbound/"
@@ -29,27 +29,31 @@ PIXEL_FIELD_COUNT = 11
 CAMPAIGN_FIELD_COUNT = 21
 
 # Validity patterns for event export fields.
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Accepted processed-time spellings, all UTC.
-TS_UTC_SUFFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3} UTC$"
-TS_ISO_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
-TS_PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TS_UTC_SUFFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3} UTC\z"
+TS_ISO_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
+TS_PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 CANONICAL_TS = "yyyy-MM-dd HH:mm:ss.SSSZ"
 
 REJECT_REASONS = ["field_count", "timestamp", "event_id", "order_id", "processed_at", "order_total"]
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of one CSV line, unquoted; empty fields stay empty strings."""
-    raw = F.split(line, COMMA_OUTSIDE_QUOTES, -1)
+    """Fields of one CSV line, unquoted; empty fields stay empty strings.
+
+    Cut at its quotes, a line alternates between text outside and inside them.
+    An open quote lasts to the end of the line.
+    """
+    parts = F.transform(
+        F.split(line, '"', -1), lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(FIELD_BREAK))).otherwise(part)
+    )
+    quoted = lambda f: f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
     return F.transform(
-        raw,
-        lambda f: F.when(
-            f.rlike(r'^".*"$') & (F.length(f) >= 2),
-            F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
-        ).otherwise(f),
+        F.split(F.array_join(parts, '"'), FIELD_BREAK, -1),
+        lambda f: F.when(quoted(f), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f),
     )
 
 

@@ -2,7 +2,7 @@
 
 Each write of a table goes to a fresh version folder
 ``<root>/<name>/v=<version>``; only after the data is fully committed does a
-one-row record naming that version get appended to ``<root>/<name>/_commits``.
+one-row record naming that version get added to ``<root>/<name>/_commits``.
 Readers take the latest committed version. So a write that fails midway
 leaves the previous version readable, and a rerun simply commits a newer
 version with the same rows. Folders whose names start with ``_`` are never
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from journeyline.session import join_path, store_dir
+from journeyline.sources.records import append_records, read_records
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -35,6 +36,14 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+# Column that keeps the order of rows in tables stored with one.
+POSITION = "_position"
+
+
+def _in_order(stored: DataFrame) -> DataFrame:
+    return stored.orderBy(POSITION).drop(POSITION) if POSITION in stored.columns else stored
+
+
 class MissingTable(LookupError):
     """No committed version of the named table exists."""
 
@@ -65,30 +74,32 @@ class TableStore:
     def _commits_path(self, name: str) -> str:
         return join_path(self.root, name, "_commits")
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None, ordered: bool = False) -> DataFrame:
         """Store ``df`` as the new version of ``name`` and return it read back.
 
+        With ``ordered`` the rows keep the order of a sorted ``df`` when read.
         The name is also registered as a temporary view for later queries.
         """
         version = _new_version()
         path = join_path(self.root, name, f"v={version}")
+        if ordered:
+            df = df.withColumn(POSITION, F.monotonically_increasing_id())
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         rows = stored.count()
-        record = self.spark.createDataFrame(
-            [(name, version, path, rows, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").parquet(self._commits_path(name))
+        record = (name, version, path, rows, dt.datetime.now(dt.timezone.utc))
+        append_records(self.spark, self._commits_path(name), [record], COMMIT_SCHEMA)
+        stored = _in_order(stored)
         stored.createOrReplaceTempView(name)
         return stored
 
     def latest(self, name: str):
         """The newest commit record of ``name`` (a Row), or raise ``MissingTable``."""
         try:
-            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path(name))
+            commits = read_records(self.spark, self._commits_path(name), COMMIT_SCHEMA)
             row = commits.orderBy(F.col("version").desc()).limit(1).first()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -101,7 +112,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The latest committed version of ``name``, registered as a temporary view."""
         row = self.latest(name)
-        df = self.spark.read.parquet(row["path"])
+        df = _in_order(self.spark.read.parquet(row["path"]))
         df.createOrReplaceTempView(name)
         return df
 

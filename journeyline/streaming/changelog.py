@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from journeyline.session import join_path
+from journeyline.sources.records import append_records, read_records
 
 BATCH_COL = "_batch"
 
@@ -55,7 +56,7 @@ class KeyedChangelog:
     def _log(self) -> list:
         """Newest record of every batch id (small: one row per batch), oldest batch first."""
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path())
+            log = read_records(self.spark, self._log_path(), LOG_SCHEMA)
             rows = log.collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -67,10 +68,8 @@ class KeyedChangelog:
         return [newest[b] for b in sorted(newest)]
 
     def _record(self, batch_id: int, kind: str, path: str) -> None:
-        record = self.spark.createDataFrame(
-            [(int(batch_id), kind, path, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").parquet(self._log_path())
+        record = (int(batch_id), kind, path, dt.datetime.now(dt.timezone.utc))
+        append_records(self.spark, self._log_path(), [record], LOG_SCHEMA)
 
     def write_batch(self, batch_id: int, rows: DataFrame) -> None:
         """Store the current rows of the keys changed by ``batch_id``."""

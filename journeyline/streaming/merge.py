@@ -8,7 +8,7 @@ they are (copies of one event id are identical). A batch is a UTC day of
 Each batch's inserts go to a folder of their own; the batch counts as merged
 once its record is appended to ``_merged``. A backlog of days is merged in
 passes of several days that give the same per-day folders as one-by-one
-merges. A rerun skips recorded batches and resumes after the last one. Merging a batch again inserts nothing,
+merges. A rerun skips batches whose deliveries have not changed. Merging a batch again inserts nothing,
 because every id it carries is then present. The existence check is an
 anti-join on ``event_id`` against the ids already stored. It reads only the
 ``event_id`` column of the stored batches whose recorded id range overlaps
@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from journeyline import schemas
 from journeyline.functions import utc_date
 from journeyline.session import join_path
+from journeyline.sources.records import append_records, read_records
 
 MERGE_LOG_SCHEMA = T.StructType(
     [
@@ -36,6 +37,8 @@ MERGE_LOG_SCHEMA = T.StructType(
         T.StructField("min_id", T.LongType()),
         T.StructField("max_id", T.LongType()),
         T.StructField("merged_at", T.TimestampType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("id_mark", T.LongType()),
     ]
 )
 
@@ -68,7 +71,7 @@ class EventTable:
         """
         if self._records is None:
             try:
-                rows = self.spark.read.schema(MERGE_LOG_SCHEMA).parquet(self._log_path()).collect()
+                rows = read_records(self.spark, self._log_path(), MERGE_LOG_SCHEMA).collect()
             except Exception as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
@@ -76,8 +79,9 @@ class EventTable:
             self._records = sorted(rows, key=lambda r: r["merged_at"])
         return self._records
 
-    def merged_dates(self) -> list[dt.date]:
-        return sorted({r["batch_date"] for r in self.log()})
+    def merged_deliveries(self) -> set[tuple]:
+        """(date, row count, mark of the ids) of every delivery that was merged."""
+        return {(r["batch_date"], r["row_count"], r["id_mark"]) for r in self.log()}
 
     def _read(self, records: list) -> DataFrame:
         paths = [r["path"] for r in records if r["path"] is not None]
@@ -89,8 +93,8 @@ class EventTable:
         """The merged table: one row per distinct event id, columns of the event table."""
         return self._read(self.log())
 
-    def merge_days(self, rows: DataFrame, days: list[tuple[dt.date, int, int]]) -> None:
-        """Merge the deliveries of ``days`` (date, min id, max id), in date order, and record each day.
+    def merge_days(self, rows: DataFrame, days: list[tuple[dt.date, int, int, int, int]]) -> None:
+        """Merge the deliveries of ``days`` (rows of ``delivery_days``), in date order, and record each day.
 
         Inserting absent ids day after day puts every new id in the earliest
         day that delivered it; the same result comes from one pass that
@@ -121,36 +125,41 @@ class EventTable:
         written = {r["batch_date"] for r in written_days.collect()}
         now = dt.datetime.now(dt.timezone.utc)
         records = [
-            (day, join_path(folder, f"batch_date={day.isoformat()}") if day in written else None, int(a), int(b), now)
-            for day, a, b in days
+            (day, join_path(folder, f"batch_date={day.isoformat()}") if day in written else None, int(a), int(b), now, int(n), int(mark))
+            for day, a, b, n, mark in days
         ]
-        self.spark.createDataFrame(records, MERGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path())
-        self.log().extend(dict(zip(MERGE_LOG_SCHEMA.names, r)) for r in records)
+        known = self.log()
+        append_records(self.spark, self._log_path(), records, MERGE_LOG_SCHEMA)
+        known.extend(dict(zip(MERGE_LOG_SCHEMA.names, r)) for r in records)
 
 
 def delivery_days(events: DataFrame) -> DataFrame:
-    """Per UTC day of ``received_at``: the event id range of that day's deliveries."""
+    """Per UTC day of ``received_at``: the event id range, rows and a mark of the ids of that day's deliveries."""
     return events.groupBy(utc_date("received_at").alias("batch_date")).agg(
-        F.min("event_id").alias("min_id"), F.max("event_id").alias("max_id")
+        F.min("event_id").alias("min_id"),
+        F.max("event_id").alias("max_id"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum(F.pmod(F.xxhash64("event_id"), F.lit(1 << 31))).alias("id_mark"),
     )
 
 
 def merge_by_day(events: DataFrame, root: str, days_per_pass: int = DEFAULT_DAYS_PER_PASS) -> EventTable:
     """Merge ``events`` into the keyed table under ``root``, UTC delivery day by day, in date order.
 
-    Days already recorded are skipped, so a rerun after a failure resumes
-    after the last merged day. A backlog of pending days is merged up to
+    A day is skipped only if the same deliveries of it were merged before, so
+    a rerun after a failure resumes where it stopped, and a day that has got
+    more rows since is merged again. A backlog of pending days is merged up to
     ``days_per_pass`` days per Spark pass; each pass reads its days with a
     ``received_at`` range filter, which Parquet scans push down.
     """
     spark = events.sparkSession
     table = EventTable(spark, root)
-    done = set(table.merged_dates())
+    done = table.merged_deliveries()
     days = sorted(
-        (r["batch_date"], r["min_id"], r["max_id"])
+        tuple(r)
         for r in delivery_days(events).filter(F.col("batch_date").isNotNull()).collect()
     )
-    pending = [d for d in days if d[0] not in done]
+    pending = [d for d in days if (d[0], *d[3:]) not in done]
     for i in range(0, len(pending), max(1, days_per_pass)):
         group = pending[i : i + max(1, days_per_pass)]
         start = dt.datetime.combine(group[0][0], dt.time(), tzinfo=dt.timezone.utc)

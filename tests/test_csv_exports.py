@@ -160,3 +160,18 @@ def test_campaign_header_is_checked(spark):
     bad = [("outbound/x.csv", 1, "A,B,C"), ("outbound/x.csv", 2, "1,2,3")]
     with pytest.raises(csv_exports.CampaignHeaderError):
         csv_exports.read_campaigns_csv(spark.createDataFrame(bad, schemas.EXPORT_LINES))
+
+
+def test_fields_are_cut_outside_quotes_only(spark):
+    # Made-up lines: an open quote, quotes inside a field, and very many quoted fields.
+    lines = ['a,b,"c,d', '"a,b",c', '"say ""hi"", then go",x', "", ",", ",".join(['"q,r"'] * 20_000)]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    found = [r["f"] for r in rows.select("i", csv_exports.split_fields(rows["line"]).alias("f")).orderBy("i").collect()]
+    assert found[:5] == [["a", "b", '"c,d'], ["a,b", "c"], ['say "hi", then go', "x"], [""], ["", ""]]
+    assert found[5] == ["q,r"] * 20_000
+
+
+def test_a_carriage_return_is_not_part_of_a_number(spark):
+    fields = ["1672531200000", "10.0.0.1", "s", "/p", "", "", "", "", "", "", "7\r"]
+    rows = spark.createDataFrame([("pixel/export-1.csv", 2, ",".join(fields))], "file_name string, line_no long, line string")
+    assert csv_exports.pixel_export_lines(rows).first()["reason"] == "event_id"

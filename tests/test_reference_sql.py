@@ -37,5 +37,6 @@ def connections():
 @pytest.mark.parametrize("name", sorted(BY_NAME))
 def test_matches_reference(spark, connections, name, sample):
     data_dir = os.path.join(data_root(), sample)
-    problems = diff(job(name)(spark, data_dir), connections[sample], BY_NAME[name])
+    ordered = BY_NAME[name].rstrip().rpartition("\n")[2].strip().upper().startswith("ORDER BY")
+    problems = diff(job(name)(spark, data_dir), connections[sample], BY_NAME[name], ordered=ordered)
     assert not problems, "\n".join(problems)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from conftest import data_root
@@ -28,6 +29,22 @@ def test_store_replaces_versions_and_survives_a_failed_write(spark, scratch_dir)
         store.read("absent")
 
 
+def test_many_writers_can_store_the_same_table(spark, scratch_dir):
+    with ThreadPoolExecutor(4) as pool:
+        written = [pool.submit(lambda n=n: TableStore(spark, scratch_dir).write("t", spark.range(n)).count()) for n in range(1, 17)]
+        assert [w.result() for w in written] == list(range(1, 17))
+    assert TableStore(spark, scratch_dir).read("t").count() in range(1, 17)
+
+
+def test_ordered_tables_are_read_in_order(spark, scratch_dir):
+    rows = spark.range(100).selectExpr("id", "id * 37 % 101 AS k").repartition(7).orderBy("k")
+    store = TableStore(spark, scratch_dir)
+    for stored in (store.write("t", rows, ordered=True), store.read("t")):
+        assert stored.columns == ["id", "k"]
+        found = [r["k"] for r in stored.collect()]
+        assert found == sorted(found)
+
+
 def test_scan_rejects_a_mistyped_table(spark, scratch_dir):
     path = scratch_dir + "/pixel"
     spark.range(2).selectExpr("CAST(id AS STRING) AS event_id").write.parquet(path)

@@ -148,11 +148,20 @@ def test_merge_by_day_inserts_each_id_once_and_resumes(spark, scratch_dir):
     assert len(days) == 4 and sum(p is None for p in days.values()) == 1
     # Merging the first day once more inserts nothing and keeps every row.
     first_day = min(days)
-    again.merge_days(first_two_days.withColumn("batch_date", F.lit(first_day)).filter(F.col("event_id") == 1), [(first_day, 1, 1)])
+    again.merge_days(first_two_days.withColumn("batch_date", F.lit(first_day)).filter(F.col("event_id") == 1), [(first_day, 1, 1, 1, 0)])
     assert sorted(r["event_id"] for r in again.read().collect()) == [1, 2, 3]
     assert merge.EventTable(spark, root).read().count() == 3
 
 
+def test_late_rows_of_a_merged_day_are_merged(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "by_id")
+    merge.merge_by_day(frame(spark, [event(1, BASE_MS)]), root)
+    for _ in range(2):  # the second time adds nothing
+        table = merge.merge_by_day(frame(spark, [event(1, BASE_MS), event(2, BASE_MS)]), root)
+        assert sorted(r["event_id"] for r in table.read().collect()) == [1, 2]
+        assert len(table.log()) == 2
+
+
 def test_stream_attribution_credits_a_late_touch_inside_the_lookback(spark, scratch_dir):
     from journeyline.operators import attribution as attr
     from journeyline.operators import journeys as jo
