@@ -187,7 +187,7 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     found = stored(_found(docs).distinct(), "found")
     table = F.collect_list(F.struct("kind", "identity", "replacement")).alias("_table")
     tables = found.join(mapping(found, key), ["kind", "identity"]).groupBy("text_hash", "text_bytes").agg(table)
-    match = (F.xxhash64(docs["text"]) == F.col("text_hash")) & (F.octet_length(docs["text"]) == F.col("text_bytes"))
+    match = (F.xxhash64(docs["text"]) == tables["text_hash"]) & (F.octet_length(docs["text"]) == tables["text_bytes"])
     joined = docs.join(tables, match, "left")
     text = F.when(F.col("_table").isNotNull(), F.pandas_udf(_replaced, "string")(docs["text"].cast("string"), F.col("_table"))).otherwise(docs["text"])
     columns = [text.alias("text") if c == "text" else docs[c] for c in docs.columns]

@@ -19,8 +19,8 @@ ODD_ROWS = [
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Odd rows with further columns whose names operators may use themselves."""
-    rows = [(doc_id, text, "en", "src", len(text or ""), 0, "x") for doc_id, text in ODD_ROWS]
-    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, shard int, start string")
+    rows = [(doc_id, text, "en", "src", len(text or ""), 0, "x", "y") for doc_id, text in ODD_ROWS]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, shard int, start string, text_hash string")
 
 
 @pytest.fixture(scope="session")
