@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import re
 
 import duckdb
 
@@ -64,8 +65,12 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rows
 
 
-def diff(df, con, sql: str, ordered: bool = False, rel: float = 1e-9, abs_tol: float = 1e-9) -> list[str]:
-    """Differences between a Spark DataFrame and a reference query; empty when they agree."""
+def diff(df, con, sql: str, ordered: bool = False, order: str = "", rel: float = 1e-9, abs_tol: float = 1e-9) -> list[str]:
+    """Differences between a Spark DataFrame and a reference query; empty when they agree.
+
+    ``order`` is an order clause: the result columns it names must come in the
+    reference's order, while rows that tie in them may swap places.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(con, sql)
     problems = []
@@ -74,6 +79,9 @@ def diff(df, con, sql: str, ordered: bool = False, rel: float = 1e-9, abs_tol: f
         return problems
     if len(s_rows) != len(d_rows):
         problems.append(f"row count {len(s_rows)} vs {len(d_rows)}")
+    for at in [i for i, name in enumerate(s_cols) if re.search(rf"\b{name}\b", order)]:
+        if not all(_close(a[at], b[at], rel, abs_tol) for a, b in zip(s_rows, d_rows)):
+            problems.append(f"{s_cols[at]} comes in another order")
     if not ordered:
         s_rows = sorted(s_rows, key=_key)
         d_rows = sorted(d_rows, key=_key)

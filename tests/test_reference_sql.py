@@ -37,6 +37,7 @@ def connections():
 @pytest.mark.parametrize("name", sorted(BY_NAME))
 def test_matches_reference(spark, connections, name, sample):
     data_dir = os.path.join(data_root(), sample)
-    ordered = BY_NAME[name].rstrip().rpartition("\n")[2].strip().upper().startswith("ORDER BY")
-    problems = diff(job(name)(spark, data_dir), connections[sample], BY_NAME[name], ordered=ordered)
+    last_line = BY_NAME[name].rstrip().rpartition("\n")[2].strip()
+    order = last_line if last_line.startswith("ORDER BY") else ""
+    problems = diff(job(name)(spark, data_dir), connections[sample], BY_NAME[name], order=order)
     assert not problems, "\n".join(problems)
