@@ -9,13 +9,11 @@ one at the next free place of its own bucket. Suffixes that share their first
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from journeyline.llm.repeats import covered, unpacked, with_repeats
 
