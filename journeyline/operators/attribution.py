@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeyline.functions import half_up, ratio, to_money
+from journeyline.operators.numbering import numbered
+from journeyline.sources.scratch import stored
 
 OTHERS = "Others"
 
@@ -137,13 +139,9 @@ def _rank_order():
 
 
 def rank_sources(by_source: DataFrame) -> DataFrame:
-    """Unique, gapless revenue rank of every source, highest revenue first.
-
-    The window runs over the per-source aggregate, one row per source.
-    """
-    w = Window.orderBy(*_rank_order())
-    return by_source.select(
-        "source", "attributed_revenue", F.row_number().over(w).cast("int").alias("revenue_rank")
+    """Unique, gapless revenue rank of every source, highest revenue first."""
+    return numbered(by_source.select("source", "attributed_revenue"), [], _rank_order(), "revenue_rank").withColumn(
+        "revenue_rank", F.col("revenue_rank").cast("int")
     )
 
 
@@ -154,12 +152,14 @@ def top_sources_with_tail(
 
     A NULL source in the top keeps its NULL label; a real source named like
     the tail merges with it. The tail row is absent when there are at most
-    ``top_n`` sources. The top is a distributed top-k; the tail is every other
+    ``top_n`` sources. The per-source table is stored first, as it is read
+    several times. The top is a distributed top-k; the tail is every other
     source, found by a null-safe anti-join against those ``top_n`` rows, and
     summed with map-side partial aggregation. Columns: source_group, ``_rev``
     (an exact decimal).
     """
     ranked = by_source.select("source", F.col("attributed_revenue").cast("decimal(38,2)").alias("_rev"))
+    ranked = stored(ranked, "sources")
     top = ranked.orderBy(F.col("_rev").desc_nulls_last(), F.col("source").asc_nulls_last()).limit(top_n)
     rest = ranked.join(top.select(F.col("source").alias("_top")), F.col("source").eqNullSafe(F.col("_top")), "left_anti")
     tail = (

@@ -8,302 +8,261 @@ when it comes more than 1,800 whole seconds after the previous touch.
 
 How this is laid out for large, skewed data:
 
-1. Each event's traffic source is classified once, before the fan-out, and
-   re-delivered copies are collapsed into one row with a ``copies`` count.
-2. Session starts are marked per IP with windows over ``(ip, gap bucket)``,
-   where a gap bucket spans one maximal in-session gap. A bucket holds at most
-   one IP's events of about 30 minutes, however large the log is. The marks
-   become a running count of session starts per IP (``ip_session``).
-3. Within an order's window the touches are exactly the IP's events in that
-   time range, so consecutive touches are consecutive IP events. An order's
-   session number is therefore ``ip_session - min(ip_session) + 1``, with no
-   window over an order's touches.
-4. The lookback join is an equi-join on ``(ip, time bucket)`` plus a range
-   filter. Buckets that hold more rows than ``hot_rows`` (a shared kiosk or a
-   probe) are salted: their events are spread over several keys and the few
-   orders probing them are copied to each.
-5. Sessions are an aggregate over ``(order_id, ip, ip_session)``, which Spark
-   combines map-side, so an order with a huge journey never sits in one task.
+1. Events are limited to addresses with orders, then combined map-side into
+   one row per (IP, millisecond).
+2. Time is cut into slices as wide as the longest gap inside a session, so the
+   events of an IP in one slice always share a session. One small row per
+   (IP, slice) is enough to number the IP's sessions, and no group is larger
+   than half an hour of one address.
+3. An order's window covers a run of its IP's sessions. Where the window starts
+   and ends among the events is found by placing both moments between them,
+   which also tells how much of the first and last session is inside.
+4. Orders are joined to sessions by (IP, session), one row for each row of the
+   result. Orders and events are paired only where the pairs are the result.
+   That join is by (IP, day), so a busy address is spread over its days and
+   adaptive execution can split what is still too large.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeyline.functions import epoch_ms_to_timestamp, traffic_source
+from journeyline.functions import epoch_ms_to_timestamp, to_money, traffic_source
 from journeyline.operators.orders import unique_orders
 
 LOOKBACK_DAYS = 30
 MS_PER_DAY = 86_400_000
-# A gap of 1,801,000 ms is the first to exceed 1,800 whole seconds.
+# A gap of 1,801,000 ms is the first to exceed 1,800 whole seconds. Slices have
+# the same width, so two events of one slice are never that far apart.
 NEW_SESSION_GAP_MS = 1_801_000
-# Width of the per-IP buckets used to find the previous event: any in-session
-# gap (at most 1,800,999 ms) reaches back at most one bucket.
-GAP_BUCKET_MS = 1_801_000
-# Distinct event rows per (ip, time bucket) above which the bucket is salted.
-DEFAULT_HOT_ROWS = 2_000_000
-# Largest number of hot buckets whose salt table is broadcast.
-MAX_BROADCAST_HOT_KEYS = 1_000_000
+# What a moment in the event log is, in the order that equal times are read.
+WINDOW_START, EVENT, WINDOW_END = 0, 1, 2
 
 
 def touch_events(pixel: DataFrame, own_domain: str) -> DataFrame:
-    """Events that can touch an order, classified and collapsed.
+    """Events that can touch an order, with their traffic source.
 
     Rows with a NULL IP or time can never match an order and are dropped.
-    Columns: ip, ts_ms, event_id, session_id, source, copies.
+    Columns: ip, ts_ms, event_id, session_id, source.
     """
-    usable = pixel.filter(F.col("ip").isNotNull() & F.col("timestamp_ms").isNotNull()).select(
+    return pixel.filter(F.col("ip").isNotNull() & F.col("timestamp_ms").isNotNull()).select(
         "ip",
         F.col("timestamp_ms").alias("ts_ms"),
         "event_id",
         "session_id",
         traffic_source("utm_source", "page_referrer", own_domain).alias("source"),
     )
-    return usable.groupBy("ip", "ts_ms", "event_id", "session_id", "source").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
 
 
-def _gap_bucket() -> Column:
-    return F.floor(F.col("ts_ms") / F.lit(GAP_BUCKET_MS))
+def journey_orders(orders: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Orders that can have touches (IP and order time present), with their window ``from_ms`` to ``order_ms``."""
+    timed = orders.filter(F.col("ip").isNotNull() & F.col("order_timestamp").isNotNull())
+    order_ms = F.unix_millis("order_timestamp")
+    return timed.withColumns({"order_ms": order_ms, "from_ms": order_ms - F.lit(lookback_days * MS_PER_DAY)})
+
+
+def _slice() -> Column:
+    return F.floor(F.col("ts_ms") / F.lit(NEW_SESSION_GAP_MS))
 
 
-def ip_gap_buckets(times: DataFrame) -> DataFrame:
-    """Per (ip, gap bucket): what a bucket needs to know about the buckets before it.
+def _moments(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """The (IP, millisecond) instants with events, and both ends of every order's window.
 
-    ``times`` has ``ip`` and ``ts_ms`` (repeats allowed; they are collapsed
-    first with map-side combining). Returns one row per non-empty bucket with
-    ``_prev_bmax`` (the last event time of the IP's previous non-empty bucket),
-    ``_first_start`` (1 when the bucket's first event opens a session) and
-    ``_offset`` (session starts of the IP in all earlier buckets). This table
-    has at most one row per IP per 30 minutes of activity.
+    ``entry`` is an instant's time and the source of its first event, ``events``
+    its number of events. Both are NULL at a window's end, which has ``order``.
     """
-    gap = F.lit(NEW_SESSION_GAP_MS)
-    distinct = times.select("ip", "ts_ms").distinct().withColumn("_g", _gap_bucket())
-    in_bucket = Window.partitionBy("ip", "_g").orderBy("ts_ms")
-    prev = F.lag("ts_ms").over(in_bucket)
-    inner = distinct.withColumn(
-        "_inner_start", F.when(prev.isNotNull() & (F.col("ts_ms") - prev >= gap), 1).otherwise(0)
+    instants = events.withColumn("slice", _slice()).groupBy("ip", "slice", "ts_ms").agg(
+        F.count(F.lit(1)).alias("events"), F.min_by("source", "event_id").alias("source")
     )
-    buckets = inner.groupBy("ip", "_g").agg(
-        F.min("ts_ms").alias("_bmin"),
-        F.max("ts_ms").alias("_bmax"),
-        F.sum("_inner_start").alias("_inner_n"),
-    )
-    by_ip = Window.partitionBy("ip").orderBy("_g")
-    prev_bmax = F.lag("_bmax").over(by_ip)
-    buckets = buckets.select(
+    ends = orders.select(
         "ip",
-        "_g",
-        "_inner_n",
-        prev_bmax.alias("_prev_bmax"),
-        F.when(prev_bmax.isNull() | (F.col("_bmin") - prev_bmax >= gap), 1).otherwise(0).alias("_first_start"),
-    )
-    return buckets.select(
-        "ip",
-        "_g",
-        "_prev_bmax",
-        "_first_start",
-        F.coalesce(
-            F.sum(F.col("_inner_n") + F.col("_first_start")).over(by_ip.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+        F.struct("*").alias("order"),
+        F.inline(
+            F.array(
+                F.struct(F.col("from_ms").alias("ts_ms"), F.lit(WINDOW_START).alias("kind")),
+                F.struct(F.col("order_ms").alias("ts_ms"), F.lit(WINDOW_END).alias("kind")),
+            )
+        ),
+    )
+    return instants.select(
+        "ip", "slice", "ts_ms", "events", F.struct("ts_ms", "source").alias("entry"), F.lit(EVENT).alias("kind")
+    ).unionByName(ends.withColumn("slice", _slice()), allowMissingColumns=True)
+
+
+def _slices(moments: DataFrame) -> DataFrame:
+    """One row per (IP, slice) with its place in the IP's sessions.
+
+    ``ip_session`` counts the IP's session starts so far, ``before`` its events
+    in earlier slices and ``last_before`` the time of the latest of these;
+    ``next`` is the entry of the next slice with events and whether it opens a
+    session.
+    """
+    slices = moments.groupBy("ip", "slice").agg(
+        F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
+        F.min("entry").alias("entry"),
+        F.max("entry.ts_ms").alias("last_ms"),
+    )
+    by_ip = Window.partitionBy("ip").orderBy("slice")
+    earlier = by_ip.rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumns(
+        {"before": F.coalesce(F.sum("events").over(earlier), F.lit(0)), "last_before": F.max("last_ms").over(earlier)}
+    )
+    far = F.col("last_before").isNull() | (F.col("entry.ts_ms") - F.col("last_before") >= F.lit(NEW_SESSION_GAP_MS))
+    slices = slices.withColumn("opens", F.when(F.col("entry").isNotNull() & far, 1).otherwise(0))
+    slices = slices.withColumn("_found", F.when(F.col("entry").isNotNull(), F.struct("entry", "opens")))
+    return slices.withColumns(
+        {
+            "ip_session": F.sum("opens").over(by_ip.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "next": F.expr("lead(_found) ignore nulls over (partition by ip order by slice)"),
+        }
+    ).drop("_found", "opens")
+
+
+def _windows(moments: DataFrame, slices: DataFrame) -> DataFrame:
+    """Each order with the run of its IP's sessions that its window covers.
+
+    Adds ``first_session`` and ``last_session`` (numbers as in ``ip_session``),
+    ``entry`` (the first touch) and the IP's events before the window and up to
+    its end (``skipped``, ``reached``).
+    """
+    in_slice = Window.partitionBy("ip", "slice").orderBy("ts_ms", "kind")
+    placed = moments.withColumns(
+        {
+            "passed": F.coalesce(F.sum("events").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)),
+            "following": F.expr("lead(entry) ignore nulls over (partition by ip, slice order by ts_ms, kind)"),
+        }
+    ).filter(F.col("kind") != EVENT)
+    # Every moment has its slice. A left join adds no filters to one of two equal scans, so both stay one.
+    at = placed.select("ip", "slice", "order", "kind", "passed", "following").join(
+        slices.select("ip", "slice", "before", "ip_session", "next"), ["ip", "slice"], "left"
+    )
+    here = F.col("following").isNotNull()
+    start = F.struct(
+        F.coalesce("following", "next.entry").alias("entry"),
+        F.when(here, F.col("ip_session")).otherwise(F.col("ip_session") + F.col("next.opens")).alias("session"),
+        (F.col("before") + F.col("passed")).alias("events"),
+    )
+    end = F.struct(F.col("ip_session").alias("session"), (F.col("before") + F.col("passed")).alias("events"))
+    return (
+        at.groupBy("order.order_id")
+        .agg(
+            F.first("order").alias("order"),
+            F.first(F.when(F.col("kind") == WINDOW_START, start), ignorenulls=True).alias("start"),
+            F.first(F.when(F.col("kind") == WINDOW_END, end), ignorenulls=True).alias("end"),
+        )
+        .select(
+            "order.*",
+            F.col("start.entry").alias("entry"),
+            F.col("start.session").alias("first_session"),
+            F.col("end.session").alias("last_session"),
+            F.col("start.events").alias("skipped"),
+            F.col("end.events").alias("reached"),
+        )
     )
 
 
-def mark_ip_sessions(events: DataFrame, times: DataFrame | None = None) -> DataFrame:
-    """Add per-IP session marks to collapsed events.
-
-    ``prev_ms`` is the time of the IP's previous event row in (time, event_id)
-    order (equal to ``ts_ms`` for a tie), ``is_start`` is 1 when the row
-    opens a session for the IP, and ``ip_session`` counts the IP's session
-    starts up to and including the row.
+def _order_sessions(windows: DataFrame, slices: DataFrame) -> DataFrame:
+    """One row per session of each order: entry source, start, end and interactions.
 
-    One window pass over ``(ip, gap bucket)`` finds each row's predecessor
-    inside its bucket and counts the session starts that need no outside
-    information. The per-bucket summary of ``ip_gap_buckets`` supplies what
-    crosses bucket edges. ``times`` is an ``(ip, ts_ms)`` view of the same
-    events for that summary; pass a narrow scan so the wide event rows are
-    shuffled only once.
+    The entry source is that of the session's earliest touch (ties by
+    event_id), kept even when NULL. A session that the window cuts starts or
+    ends with the window's first or last touch.
     """
-    gap = F.lit(NEW_SESSION_GAP_MS)
-    in_bucket = Window.partitionBy("ip", "_g").orderBy("ts_ms", "event_id")
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    e = events.withColumn("_g", _gap_bucket()).withColumn("_prev_in_bucket", F.lag("ts_ms").over(in_bucket))
-    inner_start = F.when(
-        F.col("_prev_in_bucket").isNotNull() & (F.col("ts_ms") - F.col("_prev_in_bucket") >= gap), 1
-    ).otherwise(0)
-    e = e.withColumn("_inner_start", inner_start).withColumn("_inner_run", F.sum("_inner_start").over(running))
-
-    buckets = ip_gap_buckets(times if times is not None else events.select("ip", "ts_ms"))
-    e = e.join(buckets, ["ip", "_g"], "inner")
-    first_in_bucket = F.col("_prev_in_bucket").isNull()
-    return e.select(
+    of_ip = slices.filter(F.col("events") > 0).groupBy("ip", "ip_session").agg(
+        F.min("entry").alias("ip_entry"),
+        F.max("last_ms").alias("last_ms"),
+        F.min("before").alias("from_event"),
+        F.max(F.col("before") + F.col("events")).alias("to_event"),
+    )
+    covered = windows.withColumn("ip_session", F.explode(F.sequence("first_session", "last_session")))
+    s = covered.join(of_ip, ["ip", "ip_session"]).withColumn(
+        "entry", F.when(F.col("ip_session") == F.col("first_session"), F.col("entry")).otherwise(F.col("ip_entry"))
+    )
+    interactions = F.least("reached", "to_event") - F.greatest("skipped", "from_event")
+    return s.select(
+        "order_id",
         "ip",
-        "ts_ms",
-        "event_id",
-        "session_id",
-        "source",
-        "copies",
-        F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_bmax")).alias("prev_ms"),
-        F.when(first_in_bucket, F.col("_first_start")).otherwise(F.col("_inner_start")).cast("int").alias("is_start"),
-        (F.col("_offset") + F.col("_first_start") + F.col("_inner_run")).cast("long").alias("ip_session"),
-    )
-
-
-def journey_orders(orders: DataFrame) -> DataFrame:
-    """Orders that can have touches (IP and order time present), with epoch bounds."""
-    return orders.filter(F.col("ip").isNotNull() & F.col("order_timestamp").isNotNull()).withColumn(
-        "order_ms", F.unix_millis("order_timestamp")
+        (F.col("ip_session") - F.col("first_session") + 1).cast("long").alias("session_number"),
+        F.col("entry.source").alias("session_source"),
+        epoch_ms_to_timestamp("entry.ts_ms").alias("session_start"),
+        epoch_ms_to_timestamp(F.least("last_ms", "order_ms")).alias("session_end"),
+        interactions.cast("long").alias("interactions_in_session"),
+        "order_total",
+        "order_month",
     )
 
 
-def _hot_buckets(density: DataFrame, bucket_ms: int, hot_rows: int) -> DataFrame:
-    return (
-        density.filter(F.col("ip").isNotNull() & F.col("timestamp_ms").isNotNull())
-        .groupBy("ip", F.floor(F.col("timestamp_ms") / F.lit(bucket_ms)).alias("_jb"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") > F.lit(hot_rows))
-        .select("ip", "_jb", F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts"))
-    )
-
+def lookback_join(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Pair each order with every event of its IP in its window.
 
-def lookback_join(
-    orders: DataFrame,
-    events: DataFrame,
-    density: DataFrame | None = None,
-    lookback_days: int = LOOKBACK_DAYS,
-    bucket_ms: int | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    max_broadcast_hot_keys: int = MAX_BROADCAST_HOT_KEYS,
-) -> DataFrame:
-    """Pair each order with every event of its IP in ``[order - lookback, order]``.
-
-    ``orders`` comes from ``journey_orders``; ``events`` has ``ip`` and
-    ``ts_ms``. ``density`` is a raw ``(ip, timestamp_ms)`` scan used to find hot
-    buckets; without it no bucket is salted. The hot-bucket table holds at most
-    ``rows / hot_rows`` keys; it is broadcast only when its measured size is at
-    most ``max_broadcast_hot_keys`` and shuffled otherwise.
+    ``orders`` comes from ``journey_orders``; ``events`` has ``ip`` and ``ts_ms``.
     """
-    lookback_ms = lookback_days * MS_PER_DAY
-    width = bucket_ms or lookback_ms
-    o = orders.withColumn("_lo", F.col("order_ms") - F.lit(lookback_ms)).withColumn(
-        "_jb",
-        F.explode(F.sequence(F.floor(F.col("_lo") / F.lit(width)), F.floor(F.col("order_ms") / F.lit(width)))),
-    )
-    e = events.withColumn("_jb", F.floor(F.col("ts_ms") / F.lit(width)))
-    keys = ["ip", "_jb"]
-
-    if density is not None:
-        hot = _hot_buckets(density, width, hot_rows)
-        n_hot = hot.count()
-        if n_hot > 0:
-            side = F.broadcast(hot) if n_hot <= max_broadcast_hot_keys else hot
-            e = e.join(side, keys, "left").withColumn(
-                "_salt",
-                F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                    F.pmod(F.xxhash64("event_id", "ts_ms", "session_id"), F.col("_salts"))
-                ),
-            ).drop("_salts")
-            o = o.join(side, keys, "left").withColumn(
-                "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-            ).drop("_salts")
-            keys = keys + ["_salt"]
-
-    joined = o.join(e, keys, "inner").filter(
-        (F.col("ts_ms") >= F.col("_lo")) & (F.col("ts_ms") <= F.col("order_ms"))
-    )
-    return joined.drop("_jb", "_lo", *(["_salt"] if "_salt" in keys else []))
+    day = lambda ms: F.floor(F.col(ms) / F.lit(MS_PER_DAY))
+    o = orders.withColumn("_day", F.explode(F.sequence(day("from_ms"), day("order_ms"))))
+    pairs = o.join(events.withColumn("_day", day("ts_ms")), ["ip", "_day"])
+    return pairs.filter(F.col("ts_ms").between(F.col("from_ms"), F.col("order_ms"))).drop("_day")
 
 
-@dataclass(frozen=True)
 class Journeys:
-    """The lazily built frames of the journey pipeline."""
-
-    orders: DataFrame  # unique orders (all of them, NULL IPs included)
-    touches: DataFrame  # one row per (order, distinct touching event row), with copies
-    sessions: DataFrame  # one row per (order, session) with session_number
-
-
-def build_journeys(
-    pixel: DataFrame,
-    own_domain: str,
-    since: str = "2023-01-01",
-    lookback_days: int = LOOKBACK_DAYS,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    bucket_ms: int | None = None,
-) -> Journeys:
-    """Unique orders, their touches and their sessions from the pixel events."""
-    orders = unique_orders(pixel, since)
-    return journeys_of_orders(orders, pixel, own_domain, lookback_days, hot_rows, bucket_ms)
-
-
-def journeys_of_orders(
-    orders: DataFrame,
-    pixel: DataFrame,
-    own_domain: str,
-    lookback_days: int = LOOKBACK_DAYS,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    bucket_ms: int | None = None,
-) -> Journeys:
-    """Touches and sessions of the given unique orders.
+    """The journeys of unique orders; each frame is planned when it is first asked for.
 
     ``pixel`` must hold every event of each order's IP within the order's
-    lookback; events of other IPs or times are allowed and ignored.
+    lookback, the order's own event included; other events are ignored.
     """
-    times = pixel.filter(F.col("ip").isNotNull() & F.col("timestamp_ms").isNotNull()).select(
-        "ip", F.col("timestamp_ms").alias("ts_ms")
-    )
-    marked = mark_ip_sessions(touch_events(pixel, own_domain), times)
-    density = pixel.select("ip", "timestamp_ms")
-    pairs = lookback_join(
-        journey_orders(orders).select("order_id", "ip", "order_ms", "order_timestamp", "order_total", "order_month"),
-        marked,
-        density=density,
-        lookback_days=lookback_days,
-        bucket_ms=bucket_ms,
-        hot_rows=hot_rows,
-    )
-    sessions = summarize_sessions(pairs)
-    return Journeys(orders=orders, touches=pairs, sessions=sessions)
 
-
-def summarize_sessions(touches: DataFrame) -> DataFrame:
-    """One row per session of each order: entry source, start, end and interactions.
-
-    The entry source is that of the session's earliest touch (ties by
-    event_id), kept even when NULL.
-    """
-    raw = touches.groupBy("order_id", "ip", "ip_session", "order_total", "order_month").agg(
-        F.min_by("source", F.struct("ts_ms", "event_id")).alias("session_source"),
-        F.min("ts_ms").alias("_start"),
-        F.max("ts_ms").alias("_end"),
-        F.sum("copies").alias("interactions_in_session"),
-    )
-    per_order = Window.partitionBy("order_id")
-    return raw.select(
-        "order_id",
-        "ip",
-        (F.col("ip_session") - F.min("ip_session").over(per_order) + 1).alias("session_number"),
-        "session_source",
-        epoch_ms_to_timestamp("_start").alias("session_start"),
-        epoch_ms_to_timestamp("_end").alias("session_end"),
-        F.col("interactions_in_session").cast("long").alias("interactions_in_session"),
-        "order_total",
-        "order_month",
-    )
+    def __init__(self, orders: DataFrame, pixel: DataFrame, own_domain: str, lookback_days: int = LOOKBACK_DAYS):
+        #: All unique orders, those without an IP included.
+        self.orders = orders
+        fields = ["order_id", "ip", "order_timestamp", "order_total", "order_month"]
+        self._orders = journey_orders(orders.select(*fields), lookback_days)
+        self._events = touch_events(pixel, own_domain).join(self._orders.select("ip").distinct(), "ip", "left_semi")
+
+    @cached_property
+    def _moments(self) -> DataFrame:
+        return _moments(self._orders, self._events)
+
+    @cached_property
+    def _slices(self) -> DataFrame:
+        return _slices(self._moments)
+
+    @cached_property
+    def _windows(self) -> DataFrame:
+        return _windows(self._moments, self._slices)
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        """One row per (order, session) with ``session_number``."""
+        return _order_sessions(self._windows, self._slices)
+
+    @cached_property
+    def touches(self) -> DataFrame:
+        """One row per (order, touching event row), repeated rows included."""
+        return lookback_join(self._orders, self._events)
+
+    @cached_property
+    def session_touches(self) -> DataFrame:
+        """The touches with their ``session_number`` and the IP's event before them (``previous_ms``)."""
+        in_slice = Window.partitionBy("ip", "slice").orderBy("ts_ms", "event_id")
+        events = self._events.withColumn("slice", _slice()).withColumn("_lag", F.lag("ts_ms").over(in_slice))
+        events = events.join(self._slices.select("ip", "slice", "ip_session", "last_before"), ["ip", "slice"])
+        events = events.withColumn("previous_ms", F.coalesce("_lag", "last_before")).drop("_lag", "last_before", "slice")
+        number = F.col("ip_session") - F.col("first_session") + 1
+        return lookback_join(self._windows, events).withColumn("session_number", number.cast("long"))
 
 
-def _expand_copies(df: DataFrame) -> DataFrame:
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+def build_journeys(
+    pixel: DataFrame, own_domain: str, since: str = "2023-01-01", lookback_days: int = LOOKBACK_DAYS
+) -> Journeys:
+    """The journeys of all unique orders in the pixel events."""
+    return Journeys(unique_orders(pixel, since), pixel, own_domain, lookback_days)
 
 
 def pre_purchase_events(touches: DataFrame) -> DataFrame:
     """One row per (order, touching pixel row), repeated copies included."""
-    return _expand_copies(touches).select(
+    return touches.select(
         "order_id",
         "order_timestamp",
         "order_total",
@@ -316,28 +275,10 @@ def pre_purchase_events(touches: DataFrame) -> DataFrame:
     )
 
 
-def _with_order_position(touches: DataFrame) -> DataFrame:
-    """Touches with their order's first touch and first IP session."""
-    firsts = touches.groupBy("order_id").agg(
-        F.min(F.struct("ts_ms", "event_id")).alias("_first"),
-        F.min("ip_session").alias("_first_session"),
-    )
-    t = touches.join(firsts, "order_id")
-    return t.withColumn("session_number", F.col("ip_session") - F.col("_first_session") + 1).withColumn(
-        "_is_first", (F.col("ts_ms") == F.col("_first.ts_ms")) & (F.col("event_id") == F.col("_first.event_id"))
-    )
-
-
 def sessionize(touches: DataFrame) -> DataFrame:
     """Every touch with its session number within its order, copies included."""
-    t = _expand_copies(_with_order_position(touches))
-    return t.select(
-        "order_id",
-        "ip",
-        "event_id",
-        epoch_ms_to_timestamp("ts_ms").alias("event_ts"),
-        "source",
-        F.col("session_number").cast("long").alias("session_number"),
+    return touches.select(
+        "order_id", "ip", "event_id", epoch_ms_to_timestamp("ts_ms").alias("event_ts"), "source", "session_number"
     )
 
 
@@ -347,13 +288,7 @@ def session_boundaries(touches: DataFrame) -> DataFrame:
     The order's first touch has no predecessor. A later copy of a repeated
     row follows its twin at the same time, so its gap is 0.
     """
-    t = _expand_copies(_with_order_position(touches))
-    prev_ms = (
-        F.when(F.col("_copy") > 1, F.col("ts_ms"))
-        .when(F.col("_is_first"), F.lit(None).cast("long"))
-        .otherwise(F.col("prev_ms"))
-    )
-    t = t.withColumn("_prev", prev_ms)
+    t = touches.withColumn("_prev", F.when(F.col("previous_ms") >= F.col("from_ms"), F.col("previous_ms")))
     is_new = F.when(
         F.col("_prev").isNull() | (F.col("ts_ms") - F.col("_prev") >= F.lit(NEW_SESSION_GAP_MS)), F.lit(1)
     ).otherwise(F.lit(0))
@@ -447,12 +382,11 @@ def journey_paths(sessions: DataFrame, sep: str = " > ") -> DataFrame:
 
 def session_id_audit(touches: DataFrame) -> DataFrame:
     """How many derived sessions carry two or more distinct tracker session ids."""
-    per_session = touches.groupBy("order_id", "ip_session").agg(
-        F.count_distinct("session_id").alias("_ids")
-    )
+    several = F.coalesce(F.min("session_id") != F.max("session_id"), F.lit(False))
+    per_session = touches.groupBy("order_id", "session_number").agg(several.alias("_fragmented"))
     agg = per_session.agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.count_if(F.col("_ids") >= 2).alias("fragmented_sessions"),
+        F.count_if("_fragmented").alias("fragmented_sessions"),
     )
     return agg.select(
         "sessions",
@@ -497,8 +431,6 @@ def time_to_purchase(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
 def top_journey_paths(paths: DataFrame, orders: DataFrame, top_n: int = 20) -> DataFrame:
     """The ``top_n`` most frequent source paths with their orders, revenue and mean sessions."""
-    from journeyline.functions import to_money
-
     joined = paths.join(orders.select("order_id", "order_total"), "order_id", "left")
     grouped = joined.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -525,11 +457,11 @@ def sessions_by_source(sessions: DataFrame) -> DataFrame:
     )
 
 
-def shared_ip_audit(pixel: DataFrame, orders: DataFrame, touches: DataFrame) -> DataFrame:
+def shared_ip_audit(pixel: DataFrame, orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Addresses with orders: their orders, events and lookback touches."""
     per_ip_orders = orders.filter(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("orders"))
     per_ip_events = pixel.filter(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("events"))
-    per_ip_touches = touches.groupBy("ip").agg(F.sum("copies").cast("long").alias("touches"))
+    per_ip_touches = sessions.groupBy("ip").agg(F.sum("interactions_in_session").alias("touches"))
     return (
         per_ip_orders.join(per_ip_events, "ip", "left")
         .join(per_ip_touches, "ip", "left")

@@ -14,7 +14,7 @@ map-side, so an order with very many rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeyline.functions import (
@@ -28,6 +28,7 @@ from journeyline.functions import (
     to_money,
     utc_date,
 )
+from journeyline.operators.numbering import numbered
 
 DEFAULT_SINCE = "2023-01-01"
 
@@ -62,31 +63,19 @@ def order_events(pixel: DataFrame) -> DataFrame:
 
     ``row_num`` numbers the rows of each order from 1 by processed time (NULL
     first), ties by ``event_id``. Repeated copies of one row take consecutive
-    numbers. Copies are first collapsed to one row with a count, so the
-    per-order window only sees distinct rows; they are expanded afterwards.
+    numbers.
     """
     conv = conversion_rows(pixel).select("event_id", "order_id", "processed_at", "shop_url", "order_total")
-    distinct = conv.groupBy("order_id", "event_id", "processed_at", "shop_url", "order_total").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    w = Window.partitionBy("order_id").orderBy(
-        F.col("processed_at").asc_nulls_first(), F.col("event_id").asc_nulls_first()
-    )
-    numbered = distinct.withColumn(
-        "_last", F.sum("copies").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    by_time = [F.col("processed_at").asc_nulls_first(), F.col("event_id").asc_nulls_first()]
     order_date = utc_date("processed_at")
-    expanded = numbered.withColumn(
-        "_row", F.explode(F.sequence(F.col("_last") - F.col("copies") + 1, F.col("_last")))
-    )
-    return expanded.select(
+    return numbered(conv, ["order_id"], by_time, "row_num").select(
         "event_id",
         normalize_store("shop_url").alias("store"),
         "order_id",
         order_date.alias("order_date"),
         month_label_long(order_date).alias("order_month"),
         "order_total",
-        F.col("_row").cast("int").alias("row_num"),
+        F.col("row_num").cast("int").alias("row_num"),
     )
 
 

@@ -6,8 +6,6 @@ without code changes:
 - ``journeyline.own.domain``: the brand's own domain; referrers containing it
   count as direct traffic (default ``larkfield.example``).
 - ``journeyline.orders.since``: first order date of journeys (default 2023-01-01).
-- ``journeyline.journeys.hotRows``: rows per (IP, time bucket) above which the
-  lookback join salts the bucket (default 2,000,000).
 """
 
 from __future__ import annotations
@@ -35,10 +33,6 @@ def since(spark: SparkSession) -> str:
     return setting(spark, "journeyline.orders.since", DEFAULT_SINCE)
 
 
-def hot_rows(spark: SparkSession) -> int:
-    return int(setting(spark, "journeyline.journeys.hotRows", str(jo.DEFAULT_HOT_ROWS)))
-
-
 def pixel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pixel_events")
 
@@ -52,9 +46,7 @@ def merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def journeys(spark: SparkSession, data_dir: str) -> jo.Journeys:
-    return jo.build_journeys(
-        pixel(spark, data_dir), own_domain(spark), since=since(spark), hot_rows=hot_rows(spark)
-    )
+    return jo.build_journeys(pixel(spark, data_dir), own_domain(spark), since=since(spark))
 
 
 def weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,11 @@ def pre_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jo.session_boundaries(journeys(spark, data_dir).touches)
+    return jo.session_boundaries(journeys(spark, data_dir).session_touches)
 
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jo.sessionize(journeys(spark, data_dir).touches)
+    return jo.sessionize(journeys(spark, data_dir).session_touches)
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def multi_session_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jo.session_id_audit(journeys(spark, data_dir).touches)
+    return jo.session_id_audit(journeys(spark, data_dir).session_touches)
 
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def sessions_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_ip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     j = journeys(spark, data_dir)
-    return jo.shared_ip_audit(pixel(spark, data_dir), j.orders, j.touches)
+    return jo.shared_ip_audit(pixel(spark, data_dir), j.orders, j.sessions)
 
 
 def event_log_span(spark: SparkSession, data_dir: str) -> DataFrame:

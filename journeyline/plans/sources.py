@@ -22,6 +22,7 @@ from journeyline.plans import campaigns as campaign_jobs
 from journeyline.plans.common import journeys, pixel
 from journeyline.session import join_path, table_path
 from journeyline.sources import csv_exports, jsonl
+from journeyline.sources.scratch import stored
 from journeyline.sources.store import TableStore
 from journeyline.sources.tables import read_table
 from journeyline.sources.tables import scan_pixel as scan_pixel_table
@@ -63,12 +64,14 @@ def csv_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw event exports, then load them into an event table stored by event date."""
+    """Clean the raw event exports, load them into the table ``loaded_events`` and return their rows from it."""
     run = _run_dir(spark, data_dir, "load_jsonl")
     result = csv_exports.csv_to_jsonl(
         read_table(spark, data_dir, "export_lines"), join_path(run, "clean"), join_path(run, "quarantine")
     )
-    return jsonl.load_jsonl(spark, result.clean_path, join_path(run, "events"))
+    table = jsonl.load_jsonl(spark, result.clean_path, join_path(TableStore.for_data(spark, data_dir).root, "loaded_events"))
+    files = csv_exports.read_clean_jsonl(spark, result.clean_path).select("file_name").distinct()
+    return table.join(files, "file_name", "left_semi").select(*table.columns)
 
 
 def read_campaigns_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +85,15 @@ def materialize_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every source result by its stored name, lazily built from the raw tables."""
+    """Every source result by its stored name, built from the raw tables and one set of sessions."""
     events = pixel(spark, data_dir)
     j = journeys(spark, data_dir)
-    credits = attr.normalize_weights(attr.u_shaped_weights(j.sessions))
+    sessions = stored(jo.session_summary(j.sessions), "sessions")
+    credits = attr.normalize_weights(attr.u_shaped_weights(sessions))
     return {
         "order_events": od.order_events(events),
         "monthly_orders": od.monthly_orders(events),
-        "session_distribution": jo.session_distribution(jo.session_counts(j.sessions)),
+        "session_distribution": jo.session_distribution(jo.session_counts(sessions)),
         "u_model": attr.attribution_report(attr.revenue_by_source(credits)),
         "u_models_check": attr.attribution_reconciliation(j.orders, credits),
         "tenants": scan_tenants_table(spark, table_path(data_dir, "tenants")),

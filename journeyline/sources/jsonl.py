@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,20 +17,33 @@ LOADED_EVENTS = T.StructType(
 
 
 def load_jsonl(spark: SparkSession, clean_path: str, table_path: str) -> DataFrame:
-    """Load cleaned JSON lines into ``table_path``, partitioned by event date and file.
+    """Load cleaned JSON lines into the table at ``table_path``, partitioned by event date.
 
-    Nothing is deduplicated or dropped. The write uses dynamic partition
-    overwrite on ``(event_date, file_name)``, so loading the same files again
-    replaces exactly their rows and leaves the rows of other files alone.
-    Returns the whole table read back.
+    Nothing is deduplicated or dropped. Loading a file again replaces all its
+    rows, also on days that it no longer has, and keeps those of other files.
+    Only the days concerned are rewritten; one that ends up empty holds a row
+    without a file name, which readers skip. Load into a table from one job at
+    a time. Returns the whole table read back.
     """
-    rows = read_clean_jsonl(spark, clean_path).withColumn(
-        "event_date", utc_date_of_epoch_ms("timestamp_ms")
-    )
+    rows = read_clean_jsonl(spark, clean_path).withColumn("event_date", utc_date_of_epoch_ms("timestamp_ms"))
+    rows = rows.select(*LOADED_EVENTS.names)
+    files = rows.select("file_name").distinct()
+    try:
+        present = spark.read.schema(LOADED_EVENTS).parquet(table_path).select(*LOADED_EVENTS.names)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        replaced = present.join(files, "file_name", "left_semi").select("event_date").distinct()
+        days = rows.select("event_date").union(replaced).distinct().withColumnRenamed("event_date", "_day")
+        others = present.join(files, "file_name", "left_anti").filter("file_name is not null")
+        others = others.join(days, F.col("event_date").eqNullSafe(F.col("_day")), "left_semi")
+        rows = rows.unionByName(others).unionByName(replaced, allowMissingColumns=True)
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", "event_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date", "file_name")
+        .partitionBy("event_date")
         .parquet(table_path)
     )
     return read_loaded_events(spark, table_path)
@@ -38,4 +52,4 @@ def load_jsonl(spark: SparkSession, clean_path: str, table_path: str) -> DataFra
 def read_loaded_events(spark: SparkSession, table_path: str) -> DataFrame:
     """The loaded event table with its declared columns, in declared order."""
     df = spark.read.schema(LOADED_EVENTS).parquet(table_path)
-    return df.select(*[F.col(f.name) for f in LOADED_EVENTS.fields])
+    return df.filter("file_name is not null").select(*LOADED_EVENTS.names)

@@ -68,9 +68,9 @@ class AttributionState:
         self.credits = KeyedChangelog(spark, join_path(root, "credits"), ["order_id"], CREDIT_SCHEMA)
 
 
-def _order_credits(orders: DataFrame, events: DataFrame, own_domain: str, lookback_days: int, hot_rows: int) -> DataFrame:
+def _order_credits(orders: DataFrame, events: DataFrame, own_domain: str, lookback_days: int) -> DataFrame:
     """Per order of ``orders``: its sessions' U-shaped credits (an empty list when it has no touches)."""
-    j = jo.journeys_of_orders(orders, events, own_domain, lookback_days=lookback_days, hot_rows=hot_rows)
+    j = jo.Journeys(orders, events, own_domain, lookback_days)
     credits = attr.normalize_weights(attr.u_shaped_weights(j.sessions))
     per_order = credits.groupBy("order_id").agg(
         F.collect_list(F.struct("session_source", attr.credit(credits).alias("credit"))).alias("credits")
@@ -88,7 +88,6 @@ def apply_events(
     own_domain: str,
     since: str,
     lookback_days: int = jo.LOOKBACK_DAYS,
-    hot_rows: int = jo.DEFAULT_HOT_ROWS,
 ) -> None:
     """Store one micro-batch of events and update the credits of the orders it can change."""
     batch = with_event_date(batch).persist()
@@ -125,7 +124,7 @@ def apply_events(
             first_day = dt.date(1970, 1, 1) + dt.timedelta(days=(bounds["lo"] // MS_PER_DAY) - lookback_days - 1)
             ips = affected.filter(F.col("ip").isNotNull()).select("ip").distinct()
             events = stored.filter(F.col("event_date") >= F.lit(first_day)).join(ips, "ip", "left_semi")
-            new_credits = _order_credits(affected, events, own_domain, lookback_days, hot_rows)
+            new_credits = _order_credits(affected, events, own_domain, lookback_days)
         state.credits.write_batch(batch_id, new_credits)
         affected.unpersist()
     finally:
@@ -139,14 +138,13 @@ def start_attribution_report(
     own_domain: str,
     since: str = od.DEFAULT_SINCE,
     processing_time: str | None = None,
-    hot_rows: int = jo.DEFAULT_HOT_ROWS,
     compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the per-order credits behind the attribution report current under ``root``."""
     state = AttributionState(events.sparkSession, root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_events(state, batch_id, batch, own_domain, since, hot_rows=hot_rows)
+        apply_events(state, batch_id, batch, own_domain, since)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             state.orders.compact(batch_id)
             state.credits.compact(batch_id)

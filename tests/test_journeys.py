@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import random
 
-from conftest import data_root
-from events import BASE_MS, DAY_MS, OWN, event, frame, order
+from events import BASE_MS, DAY_MS, OWN, event, frame, order, ts
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -20,7 +18,7 @@ def build(spark, rows, **kw):
 
 
 def session_numbers(spark, rows, **kw):
-    out = jo.sessionize(build(spark, rows, **kw).touches).collect()
+    out = jo.sessionize(build(spark, rows, **kw).session_touches).collect()
     return sorted((r.order_id, r.event_id, r.session_number) for r in out)
 
 
@@ -35,7 +33,7 @@ def test_gap_thresholds(spark):
     ]
     got = session_numbers(spark, rows)
     assert got == [(77, 1, 1), (77, 2, 1), (77, 3, 1), (77, 4, 2), (77, 5, 2)]
-    flags = {r.event_id: r.is_new_session for r in jo.session_boundaries(build(spark, rows).touches).collect()}
+    flags = {r.event_id: r.is_new_session for r in jo.session_boundaries(build(spark, rows).session_touches).collect()}
     assert flags == {1: 1, 2: 0, 3: 0, 4: 1, 5: 0}
 
 
@@ -97,13 +95,13 @@ def test_copies_count_as_interactions_and_have_zero_gap(spark):
     rows = [event(1, t0), event(1, t0), order(2, t0 + 1000, order_id=3)]
     j = build(spark, rows)
     assert jo.session_summary(j.sessions).first().interactions_in_session == 3
-    bounds = sorted((r.event_id, r.prev_ts is None, r.is_new_session) for r in jo.session_boundaries(j.touches).collect())
+    bounds = sorted((r.event_id, r.prev_ts is None, r.is_new_session) for r in jo.session_boundaries(j.session_touches).collect())
     assert bounds == [(1, False, 0), (1, True, 1), (2, False, 0)]
-    assert len(jo.sessionize(j.touches).collect()) == 3
+    assert len(jo.sessionize(j.session_touches).collect()) == 3
 
 
-def brute_force_sessions(rows):
-    """Sessionize each order's touches one by one, in plain Python."""
+def brute_force_touches(rows):
+    """Sessionize each order's touches one by one, in plain Python: (order_id, session number, event)."""
     convs = [r for r in rows if r["order_id"] is not None and r["page_path"].endswith("/thank_you")]
     firsts = {}
     for r in sorted(convs, key=lambda r: (r["timestamp_ms"] is not None, r["timestamp_ms"] or 0, r["event_id"])):
@@ -122,42 +120,56 @@ def brute_force_sessions(rows):
             if prev is None or r["timestamp_ms"] - prev >= 1_801_000:
                 n += 1
             prev = r["timestamp_ms"]
-            out.append((oid, r["event_id"], n))
-    return sorted(out)
+            out.append((oid, n, r))
+    return out
+
+
+def check_against_brute_force(spark, rows):
+    touches = brute_force_touches(rows)
+    j = build(spark, rows)
+    numbers = sorted((r.order_id, r.event_id, r.session_number) for r in jo.sessionize(j.session_touches).collect())
+    assert numbers == sorted((oid, r["event_id"], n) for oid, n, r in touches)
+
+    expected = {}
+    for oid, n, r in touches:
+        first = expected.setdefault((oid, n), [r["utm_source"] or "direct", ts(r["timestamp_ms"]), None, 0])
+        first[2] = ts(r["timestamp_ms"])
+        first[3] += 1
+    got = {
+        (s.order_id, s.session_number): [s.session_source, s.session_start, s.session_end, s.interactions_in_session]
+        for s in jo.session_summary(j.sessions).collect()
+    }
+    assert got == expected
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.integers(min_value=0, max_value=10_000), st.integers(min_value=4, max_value=40))
 def test_sessions_match_brute_force(spark, seed, n):
     rnd = random.Random(seed)
-    gaps = [0, 1_800_000, 1_800_999, 1_801_000, 60_000, 5 * DAY_MS, 31 * DAY_MS]
+    gaps = [0, 1_800_000, 1_800_999, 1_801_000, 60_000, 5 * DAY_MS, 15 * DAY_MS, 30 * DAY_MS, 31 * DAY_MS]
     rows, t, next_id = [], BASE_MS, 100
     for _ in range(n):
         t += rnd.choice(gaps)
         ip = rnd.choice(["10.0.0.1", "10.0.0.2"])
         next_id += 1
+        source = rnd.choice([None, "mail", "search"])
         if rnd.random() < 0.3:
-            rows.append(order(next_id, t, order_id=rnd.randint(1, 6), ip=ip))
+            rows.append(order(next_id, t, order_id=rnd.randint(1, 6), ip=ip, utm_source=source))
         else:
-            rows.append(event(next_id, t, ip=ip))
+            rows.append(event(next_id, t, ip=ip, utm_source=source))
         if rnd.random() < 0.15:
             rows.append(dict(rows[-1]))
-    hot = rnd.choice([jo.DEFAULT_HOT_ROWS, 2])
-    assert session_numbers(spark, rows, hot_rows=hot, bucket_ms=rnd.choice([None, DAY_MS])) == brute_force_sessions(rows)
-
-
-def test_salted_join_equals_plain_join(spark):
-    from journeyline.sources.tables import read_table
-
-    pixel = read_table(spark, os.path.join(data_root(), "sf0.001"), "pixel_events")
-    plain = jo.build_journeys(pixel, OWN)
-    salted = jo.build_journeys(pixel, OWN, hot_rows=2, bucket_ms=3 * DAY_MS)
+    check_against_brute_force(spark, rows)
 
-    def rows(df):
-        return sorted(tuple(r) for r in df.collect())
 
-    assert rows(jo.pre_purchase_events(plain.touches)) == rows(jo.pre_purchase_events(salted.touches))
-    assert rows(jo.session_summary(plain.sessions)) == rows(jo.session_summary(salted.sessions))
+def test_one_busy_address_with_many_orders_and_events(spark):
+    rnd = random.Random(7)
+    rows, t = [], BASE_MS
+    for i in range(3_000):
+        t += rnd.choice([0, 1_000, 600_000, 1_700_000, 1_801_000, 2_400_000])
+        source = rnd.choice([None, "mail", "search"])
+        rows.append(order(i, t, order_id=i, utm_source=source) if i % 40 == 0 else event(i, t, utm_source=source))
+    check_against_brute_force(spark, rows)
 
 
 def test_session_distribution_buckets(spark):

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from journeyline.functions import normalize_store, referrer_domain, traffic_source
 from journeyline.operators import campaigns as ca
+from journeyline.operators import events as ev
 from journeyline.operators import market as mk
 from journeyline.operators import orders as od
 from journeyline.operators import reporting
+from journeyline.operators.numbering import numbered
 
 
 def one_col(spark, values, expr):
@@ -70,6 +72,40 @@ def test_row_numbers_cover_copies(spark):
     assert got == [(1, 2), (2, 1), (3, 1)]
 
 
+def test_one_order_with_most_rows_is_numbered_over_several_tasks(spark):
+    rows = [order(i, BASE_MS, order_id=1 if i % 10 else i, processed_ms=BASE_MS - DAY_MS * (i * 7 % 40)) for i in range(2_000)]
+    for i in range(0, 2_000, 97):
+        rows[i]["processed_at"] = None
+    pixel = frame(spark, rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbers = numbered(pixel.where("order_id = 1").select("order_id", "event_id"), ["order_id"], [F.col("event_id")], "n")
+        assert numbers.where("n > 1500").count() == 300
+        got = {r.event_id: r.row_num for r in od.order_events(pixel).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    by_time = sorted(
+        (r for r in rows if r["order_id"] == 1),
+        key=lambda r: (r["processed_at"] is not None, r["processed_at"] or r["received_at"], r["event_id"]),
+    )
+    assert [got[r["event_id"]] for r in by_time] == list(range(1, len(by_time) + 1))
+
+
+def test_approximate_visitors_are_within_their_error(spark):
+    rows = [event(i, BASE_MS + i, ip=f"10.1.{i % 3000 // 250}.{i % 250}") for i in range(9_000)]
+    (got,) = ev.approx_visitors_by_month(frame(spark, rows)).collect()
+    assert got.events == 9_000
+    assert abs(got.approx_visitors - 3_000) <= 3 * 0.01 * 3_000
+
+
+def test_approximate_quantiles_are_close_in_rank(spark):
+    rows = [order(i, BASE_MS, order_id=i, total=float(i * 7919 % 5_000)) for i in range(5_000)]
+    (got,) = od.approx_order_value_quantiles(frame(spark, rows)).collect()
+    assert got.orders == 5_000
+    for value, share in [(got.p50, 0.5), (got.p90, 0.9), (got.p99, 0.99)]:
+        assert abs(value - share * 5_000) <= 2
+
+
 def test_monthly_totals_on_no_conversions(spark):
     got = od.monthly_orders_totals(frame(spark, [event(1, BASE_MS)])).collect()
     assert [(r.order_count, r.total_revenue, r.is_total) for r in got] == [(0, None, True)]
