@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeyline.llm import decontamination, lz_dedup, packing, phrases, secret_scan, sharding, simhash, suffix_dedup, surrogates, toxicity
+from journeyline.llm import decontamination, lz_dedup, packing, secret_scan, sharding, simhash, suffix_dedup, surrogates, toxicity
 from journeyline.sources.tables import read_table
 
 #: Words in a run and differing bits of near duplicates.
@@ -71,11 +71,6 @@ def without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def phrase_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How alike every document is to an edited version of itself and to the next document."""
-    return phrases.compared_with_edits(_documents(spark, data_dir))
-
-
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold passages of benchmark items."""
     return decontamination.contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

@@ -9,20 +9,20 @@ similarity.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 #: Places of a signature, a byte each; 0 stands for no phrase.
 PLACES = 256
 #: Longer words are read in pieces of this many characters, so text without spaces has phrases too.
 PIECE = 16
+#: Rows whose texts are held as Python strings at a time.
+ROWS_AT_ONCE = 64
 
 
 def _words(text: str) -> list[str]:
@@ -35,11 +35,9 @@ def _words(text: str) -> list[str]:
 class Parse:
     """A dictionary of phrases that grows with the text read: (phrase so far, next word) -> hash of the phrase."""
 
-    def __init__(self, known: dict[tuple[int, str], int] | None = None, phrase: int = 0):
-        self.known, self.phrase = known or {}, phrase
-
-    def copy(self) -> Parse:
-        return Parse(dict(self.known), self.phrase)
+    def __init__(self):
+        self.known: dict[tuple[int, str], int] = {}
+        self.phrase = 0
 
     def read(self, text: str) -> Parse:
         """Go on with ``text``, which starts and ends between words."""
@@ -71,68 +69,30 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.count_nonzero((a == b) & (a > 0)) / used) if used else 1.0
 
 
-def _in_order(docs: DataFrame, parts: int) -> DataFrame:
-    """Rows (part, follower, doc_id, text) such that each text is followed by that of the next smaller doc_id.
+def compared(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """``rows`` with fingerprints in place of the texts, and how alike each of ``others`` is to ``text``.
 
-    Parts hold ranges of ids. The first row of each part is also sent to the
-    part before, as its last row and marked ``follower``; so texts move once.
-    """
-    lowest = -(1 << 63)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = rows.withColumns({"rank": F.coalesce("doc_id", F.lit(lowest)), "tie": F.xxhash64("text")})
-    keys = rows.select("rank", "tie")
-    cuts = keys.withColumn("rank", F.col("rank").cast("double")).approxQuantile("rank", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
-    place = lambda df: Bucketizer(splits=splits, inputCol="at", outputCol="part").transform(df.withColumn("at", F.col("rank").cast("double")))
-    place = place if len(splits) > 2 else lambda df: df.withColumn("part", F.lit(0.0))
-    heads = place(keys).groupBy(F.col("part").cast("int").alias("part")).agg(F.max(F.struct("rank", "tie")).alias("head"))
-    heads = sorted((r["part"], r["head"]["rank"], r["head"]["tie"]) for r in heads.collect())  # one row for each part
-    before = [(rank, tie, heads[(i + 1) % len(heads)][0]) for i, (_, rank, tie) in enumerate(heads)]
-    sent = docs.sparkSession.createDataFrame(before, "rank long, tie long, before int")
-    rows = place(rows).withColumn("part", F.col("part").cast("int")).join(F.broadcast(sent), ["rank", "tie"], "left")
-    own = F.struct("part", F.lit(False).alias("follower"))
-    more = F.struct(F.col("before").alias("part"), F.lit(True).alias("follower"))
-    rows = rows.select("rank", "tie", "doc_id", "text", F.inline(F.when(F.col("before").isNull(), F.array(own)).otherwise(F.array(own, more))))
-    rows = rows.repartitionByRange(max(1, len(heads)), "part")
-    return rows.sortWithinPartitions("part", "follower", F.desc("rank"), F.desc("tie")).select("part", "follower", "doc_id", "text")
-
-
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-    last = None
-    for batch in batches:
-        out = []
-        for part, follower, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-            if last and last[0] == part and last[1]:
-                continue  # copies of the row that follows this part
-            kept = text[: len(text) - len(text) // 2]
-            # Both versions begin alike: what they share up to the last whole word is parsed once.
-            cut_word = 0 if not kept or kept[-1].isspace() else len(kept.rsplit(None, 1)[-1])
-            common = len(kept) - cut_word
-            start = Parse().read(text[:common])
-            own = signature(start.copy().read(text[common:]))
-            if last and last[0] == part:
-                _, _, before_id, before, before_kept, before_common, before_start, before_own = last
-                edited = before_kept + text[: len(before) // 2]
-                changed = signature(before_start.read(edited[before_common:]))
-                digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-                out.append((before_id, len(before), digest, before_own.tobytes().hex(), changed.tobytes().hex(), likeness(before_own, changed), likeness(before_own, own)))
-            last = (part, follower, doc_id, text, kept, common, start, own)
-        columns = zip(*out) if out else [[] for _ in names]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
-
-
-def compared_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of all texts and of their edited versions, with the likeness of both and to the next text.
-
-    The edited version ends with the start of the next document's text (in
-    descending doc_id; the first follows the last) in place of its own second
-    half. Null texts count as empty. Rows with a null doc_id come last, and rows
-    with equal doc_id are ordered by a hash of their text.
+    ``text`` and ``others`` name string columns; the likeness of column x is
+    added as ``near_x``. Null texts count as empty. Further columns stay as they are.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _in_order(docs, parts).mapInArrow(
-        _compared,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
-    )
+    read = [text, *others]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent: dict[str, np.ndarray] = {}  # rows next to each other often share texts
+        for batch in batches:
+            signed = []
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                some = batch.slice(start, ROWS_AT_ONCE)
+                for texts in zip(*(some.column(c).to_pylist() for c in read)):
+                    texts = [t or "" for t in texts]
+                    recent = {t: recent[t] if t in recent else signature(Parse().read(t)) for t in texts}
+                    signed.append([recent[t] for t in texts])
+            columns = {c: batch.column(c) for c in batch.schema.names}
+            for i, c in enumerate(read):
+                columns[c] = pa.array([signs[i].tobytes().hex() for signs in signed], pa.string())
+            for i, c in enumerate(others, 1):
+                columns[f"near_{c}"] = pa.array([likeness(signs[0], signs[i]) for signs in signed], pa.float64())
+            yield pa.RecordBatch.from_pydict(columns)
+
+    near = [T.StructField(f"near_{c}", T.DoubleType()) for c in others]
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, *near]))
