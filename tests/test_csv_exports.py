@@ -9,6 +9,7 @@ import re
 
 import pytest
 from conftest import data_root
+from pyspark.sql import functions as F
 
 from journeyline import schemas
 from journeyline.sources import csv_exports, jsonl
@@ -175,3 +176,18 @@ def test_a_carriage_return_is_not_part_of_a_number(spark):
     fields = ["1672531200000", "10.0.0.1", "s", "/p", "", "", "", "", "", "", "7\r"]
     rows = spark.createDataFrame([("pixel/export-1.csv", 2, ",".join(fields))], "file_name string, line_no long, line string")
     assert csv_exports.pixel_export_lines(rows).first()["reason"] == "event_id"
+
+
+def test_reloading_a_corrected_file_leaves_no_old_rows(spark, scratch_dir):
+    def load(name, days_by_file):
+        rows = [(f, i, i, day * 86_400_000) for f, days in days_by_file.items() for i, day in enumerate(days)]
+        frame = spark.createDataFrame(rows, "file_name string, line_no long, event_id long, timestamp_ms long")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CLEAN_PIXEL_ROW if f.name not in frame.columns]
+        clean = frame.select("*", *missing).select(*schemas.CLEAN_PIXEL_ROW.names)
+        clean.write.json(f"{scratch_dir}/{name}")
+        table = jsonl.load_jsonl(spark, f"{scratch_dir}/{name}", f"{scratch_dir}/table")
+        return sorted((r.file_name, r.event_date.toordinal() - dt.date(1970, 1, 1).toordinal()) for r in table.collect())
+
+    assert load("first", {"a": [1, 2, 3], "b": [2]}) == [("a", 1), ("a", 2), ("a", 3), ("b", 2)]
+    assert load("corrected", {"a": [1, 4]}) == [("a", 1), ("a", 4), ("b", 2)]
+    assert load("again", {"a": [1, 4]}) == [("a", 1), ("a", 4), ("b", 2)]
