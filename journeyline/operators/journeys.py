@@ -30,7 +30,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeyline.functions import epoch_ms_to_timestamp, to_money, traffic_source
+from journeyline.functions import epoch_ms_to_timestamp, half_up, to_money, traffic_source
 from journeyline.operators.orders import unique_orders
 
 LOOKBACK_DAYS = 30
@@ -457,6 +457,26 @@ def sessions_by_source(sessions: DataFrame) -> DataFrame:
     )
 
 
+def session_source_transitions(sessions: DataFrame) -> DataFrame:
+    """Which entry source follows which within an order's journey, with the orders and revenue behind it.
+
+    A source may follow itself, and NULL is a source of its own. An order counts
+    once for each of its different transitions, with its full value.
+    """
+    in_order = Window.partitionBy("order_id").orderBy("session_number")
+    steps = sessions.select(
+        "order_id",
+        "order_total",
+        F.col("session_source").alias("from_source"),
+        F.lead("session_source").over(in_order).alias("to_source"),
+        F.lead("session_number").over(in_order).alias("_next"),
+    ).filter(F.col("_next").isNotNull())
+    once = steps.select("order_id", "order_total", "from_source", "to_source").distinct()
+    return once.groupBy("from_source", "to_source").agg(
+        F.count(F.lit(1)).alias("orders"), half_up(F.sum(to_money("order_total"))).alias("revenue")
+    )
+
+
 def shared_ip_audit(pixel: DataFrame, orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Addresses with orders: their orders, events and lookback touches."""
     per_ip_orders = orders.filter(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("orders"))

@@ -86,6 +86,10 @@ def sessions_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return jo.sessions_by_source(journeys(spark, data_dir).sessions)
 
 
+def session_source_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jo.session_source_transitions(journeys(spark, data_dir).sessions)
+
+
 def shared_ip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     j = journeys(spark, data_dir)
     return jo.shared_ip_audit(pixel(spark, data_dir), j.orders, j.sessions)

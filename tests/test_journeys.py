@@ -178,3 +178,11 @@ def test_session_distribution_buckets(spark):
     assert rows == [("1", 2, 0.25), ("2", 1, 0.13), ("3", 1, 0.13), ("4", 1, 0.13), ("5+", 3, 0.38)]
     pct = [tuple(r) for r in jo.session_distribution(counts, scale=100.0).collect()]
     assert pct[0] == ("1", 2, 25.0) and pct[-1] == ("5+", 3, 37.5)
+
+
+def test_each_order_counts_once_for_a_source_transition(spark):
+    paths = {1: (10.0, ["a", "b", "a", "b"]), 2: (2.5, ["a", "b"]), 3: (None, [None, "a"]), 4: (7.0, ["a"]), 5: (1.0, ["b", "b"])}
+    rows = [(oid, n, source, total) for oid, (total, path) in paths.items() for n, source in enumerate(path, 1)]
+    sessions = spark.createDataFrame(rows, "order_id long, session_number long, session_source string, order_total double")
+    got = {tuple(r) for r in jo.session_source_transitions(sessions).collect()}
+    assert got == {("a", "b", 2, 12.5), ("b", "a", 1, 10.0), (None, "a", 1, None), ("b", "b", 1, 1.0)}
