@@ -10,11 +10,6 @@ sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd (required, no default)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from journeyline.session import build_session

@@ -8,7 +8,7 @@ import os
 import re
 
 import pytest
-from conftest import data_root
+from locations import data_root
 from pyspark.sql import functions as F
 
 from journeyline import schemas

@@ -9,7 +9,7 @@ import os
 
 import pytest
 from compare import diff, duck
-from conftest import data_root
+from locations import data_root
 
 from journeyline.plans import attribution, campaigns, journeys, orders, sources
 from journeyline.plans.reference_sql import BY_NAME

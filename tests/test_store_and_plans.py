@@ -6,7 +6,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from conftest import data_root
+from locations import data_root
 
 from journeyline.plans import attribution as attribution_jobs
 from journeyline.plans.common import by_source
