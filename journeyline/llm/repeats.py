@@ -145,7 +145,7 @@ def _repeated_anchors(docs: DataFrame, words: bool, length: int, gram: int) -> D
     rows = docs.select(*_keys()).select("key", F.xxhash64("text").alias("hash"), "text")
     rows = rows.mapInArrow(run, "anchor long, key long, hash long, place int, more boolean")
     equal = Window.partitionBy("anchor")
-    found = rows.withColumn("more", F.col("more") | (F.min("hash").over(equal) != F.max("hash").over(equal))).where("more")
+    found = rows.withColumn("more", F.max("more").over(equal) | (F.min("hash").over(equal) != F.max("hash").over(equal))).where("more")
     return found.groupBy("key").agg(F.collect_set("place").alias("places"))
 
 

@@ -76,6 +76,18 @@ def test_repeated_words_go(docs, rows):
     assert found == kept_words(rows, 20)
 
 
+def test_a_copy_beside_a_variant_does_not_hide_the_original(spark):
+    pick = random.Random(6)
+    some = lambda n: " ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(n))
+    shared = some(60)
+    original, variant = f"{some(20)} {shared} {some(20)}", f"{some(20)} {shared} {some(20)}"
+    rows = [(1, original), (2, original), (3, variant)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    assert [len(part) for part in docs.rdd.glom().collect()] == [1, 2]
+    assert {r["doc_id"]: bytes(r["kept"]) for r in suffix_dedup.without_repeats(docs).collect()} == {k: v[-1] for k, v in kept_bytes(rows, 50).items()}
+    assert {r["doc_id"]: bytes(r["kept"]) for r in lz_dedup.without_repeats(docs).collect()} == {k: v[-1] for k, v in kept_words(rows, 20).items()}
+
+
 def test_odd_rows_are_all_returned(odd_docs, no_docs):
     for module in (suffix_dedup, lz_dedup):
         found = module.without_repeats(odd_docs).collect()
