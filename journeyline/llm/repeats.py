@@ -123,7 +123,9 @@ def _repeated_anchors(docs: DataFrame, words: bool, length: int, gram: int) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", CHUNK_BYTES):
-            firsts = {text: i for i, text in reversed([*enumerate(batch.column("text").to_pylist())])}
+            # Of equal texts the one with the smallest doc stays: the others are copies, which nothing else is compared with.
+            texts, last_first = batch.column("text").to_pylist(), np.argsort(batch.column("doc").to_numpy(), kind="stable")[::-1]
+            firsts = {texts[i]: i for i in last_first.tolist()}
             batch = batch.take(pa.array(sorted(firsts.values()), pa.int64()))
             symbols = Symbols([x.encode("utf-8", "surrogatepass") for x in batch.column("text").to_pylist()], words)
             position, hashes, text = symbols.anchors(length, gram)
@@ -142,7 +144,7 @@ def _repeated_anchors(docs: DataFrame, words: bool, length: int, gram: int) -> D
                 names=["anchor", "key", "hash", "place", "more"],
             )
 
-    rows = docs.select(*_keys()).select("key", F.xxhash64("text").alias("hash"), "text")
+    rows = docs.select(*_keys()).select("key", "doc", F.xxhash64("text").alias("hash"), "text")
     rows = rows.mapInArrow(run, "anchor long, key long, hash long, place int, more boolean")
     equal = Window.partitionBy("anchor")
     found = rows.withColumn("more", F.max("more").over(equal) | (F.min("hash").over(equal) != F.max("hash").over(equal))).where("more")

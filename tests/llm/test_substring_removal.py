@@ -88,6 +88,12 @@ def test_a_copy_beside_a_variant_does_not_hide_the_original(spark):
     assert {r["doc_id"]: bytes(r["kept"]) for r in lz_dedup.without_repeats(docs).collect()} == {k: v[-1] for k, v in kept_words(rows, 20).items()}
 
 
+def test_copies_may_stand_before_their_originals(spark, rows):
+    docs = spark.createDataFrame(sorted(rows, reverse=True, key=lambda r: r[0]), "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in suffix_dedup.without_repeats(docs).collect()} == {k: v[-1] for k, v in kept_bytes(rows, 50).items()}
+    assert {r["doc_id"]: bytes(r["kept"]) for r in lz_dedup.without_repeats(docs).collect()} == {k: v[-1] for k, v in kept_words(rows, 20).items()}
+
+
 def test_odd_rows_are_all_returned(odd_docs, no_docs):
     for module in (suffix_dedup, lz_dedup):
         found = module.without_repeats(odd_docs).collect()
