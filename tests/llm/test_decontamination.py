@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 from journeyline.llm import decontamination
 
@@ -29,3 +30,19 @@ def test_leaks_are_found_also_with_replaced_words(spark, odd_docs, no_docs):
     assert decontamination.decontaminated(odd_docs, benchmark).count() == odd_docs.count()
     assert decontamination.contaminated(no_docs, benchmark).count() == 0
     assert decontamination.contaminated(rows, benchmark.limit(0)).count() == 0
+
+
+def test_short_passages_are_found_at_every_word_and_for_every_item(spark):
+    docs, due = [], {}
+    items = [(size, [f"w{size}n{i}" for i in range(size)]) for size in (8, 10, 13, 15)] + [(None, [f"none{i}" for i in range(9)])]
+    for item_id, item in items:
+        size = min(len(item), decontamination.OVERLAP)
+        spare = int(size * (1 - decontamination.SHARE) + 1e-9)
+        for before in (0, 1):
+            for places in combinations(range(size), spare):
+                copy = [f"x{i}" if i in places else w for i, w in enumerate(item[:size])]
+                due[len(docs)] = [item_id] if item_id else []
+                docs.append((len(docs), " ".join(["before"] * before + copy + ["after"])))
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    assert {r["doc_id"]: r["item_ids"] for r in decontamination.contaminated(rows, benchmark).collect()} == due
