@@ -4,12 +4,14 @@ The same entity gets the same surrogate everywhere (coreference), different
 entities get different ones, and no surrogate is an entity of the corpus. A
 keyed hash draws each surrogate; draws that collide are repeated until none do.
 Names keep their gender and script, numbers their punctuation, card numbers
-their check digit and addresses their host structure.
+their check digit and addresses their host structure. A title tells a name;
+the person's other mentions in the text, in full or in part, are then known too.
 """
 
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -43,9 +45,13 @@ _TITLE = "|".join(sorted((t for titles in TITLES.values() for t in titles), key=
 _NAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
 ENTITY = re.compile(
     rf"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    rf"|(?P<ipv6>(?<![\w:.])(?:[0-9A-Fa-f]{{0,4}}:){{2,7}}(?:(?:\d{{1,3}}\.){{3}}\d{{1,3}}|[0-9A-Fa-f]{{0,4}})(?![\w:]))"
     rf"|(?P<ip>(?<![\d.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\d.]*\d))"
     rf"|(?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,4}}(?!\w))"
     rf"|(?P<card>(?<![\w.-])\d{{4}}(?:[ -]?\d{{4}}){{3}}(?![\w-]))"
+    # Without a country code: 415-555-0134, then 030 1234567 and 01 23 45 67 89.
+    rf"|(?P<american>(?<![\w.+/-])(?:1[ .-])?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}(?![\w-]|\.\d))"
+    rf"|(?P<national>(?<![\w.+/-])(?:\(?0[1-9]\d{{1,3}}\)?[ /-]?\d{{3,4}}[ -]?\d{{3,5}}|0[1-9](?:[ .-]\d\d){{4}})(?![\w-]|\.\d))"
     rf"|(?<!\w)(?:(?P<title>{_TITLE})\.? )(?P<name>{_NAME}(?: {_NAME})?)"
 )
 #: What has none of these characters or words can hold no entity.
@@ -63,24 +69,62 @@ def luhn(digits: str) -> int:
     return sum(doubled) % 10
 
 
-def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and identity of each entity. Spellings of one entity share the identity."""
-    for found in ENTITY.finditer(text or ""):
+def _ipv6(value: str) -> str | None:
+    """The usual spelling of an address; None for times, scopes and the like."""
+    try:
+        address = ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    return None if address.is_loopback or not re.search(r"\d", value) else address.compressed
+
+
+def _patterned(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Entities that their form or a title tells."""
+    for found in ENTITY.finditer(text):
         kind = found.lastgroup
         start, end = found.span(kind)
         value = found[kind]
         if kind == "name":
             words = value.split(" ")
-            words = words if len(words) == 1 or words[1][0].isupper() else words[:1]
+            words = words if len(words) == 1 or words[1][0].isupper() and words[0][-2:] not in ("'s", "’s") else words[:1]
             if not words[0][0].isupper():
                 continue
-            value = " ".join(words)
+            value = re.sub("['’]s$", "", " ".join(words))
             gender = next(g for g, titles in TITLES.items() if found["title"] in titles)
             yield start, start + len(value), kind, f"{gender}:{value.lower()}"
         elif kind == "email":
             yield start, end, kind, value.lower()
+        elif kind == "ipv6":
+            if address := _ipv6(value):
+                yield start, end, kind, address
+        elif kind == "american":
+            yield start, end, "phone", "1" + re.sub(r"\D", "", value)[-10:]
         elif kind != "ip" or all(int(x) < 256 for x in value.split(".")):
-            yield start, end, kind, value if kind == "ip" else re.sub(r"\D", "", value)
+            yield start, end, "phone" if kind == "national" else kind, value if kind == "ip" else re.sub(r"\D", "", value)
+
+
+def _nearest(people: list[tuple[int, str]], name: str, at: int, gender: str = "") -> str | None:
+    """Of the people that ``name`` fits, the one named last before ``at``, or else first after it."""
+    fits = [(start, who) for start, who in people if who.startswith(gender) and (who[2:] == name or name in who[2:].split(" "))]
+    return max((x for x in fits if x[0] <= at), default=min(fits, default=(0, None)))[1]
+
+
+def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
+    """Start, end, kind and identity of each entity. Spellings and partial names of one entity share the identity."""
+    text = text or ""
+    found = list(_patterned(text))
+    full = [(start, who) for start, _, kind, who in found if kind == "name" and " " in who]
+    found = [(s, e, kind, kind == "name" and " " not in who and _nearest(full, who[2:], s, who[:2]) or who) for s, e, kind, who in found]
+    people = [(start, who) for start, _, kind, who in found if kind == "name"]
+    if people:
+        names = {who[2:] for _, who in people}
+        names |= {part for name in names for part in name.split(" ") if len(part) > 1}
+        mention = re.compile(rf"(?<![\w-])(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?![\w-])", re.IGNORECASE)
+        taken = {at for start, end, *_ in found for at in range(start, end)}
+        for other in mention.finditer(text):
+            if other[0][0].isupper() and taken.isdisjoint(range(*other.span())) and (who := _nearest(people, other[0].lower(), other.start())):
+                found.append((*other.span(), "name", who))
+    yield from sorted(found)
 
 
 def surrogate(kind: str, identity: str, key: str, attempt: int = 0) -> str:
@@ -101,25 +145,30 @@ def surrogate(kind: str, identity: str, key: str, attempt: int = 0) -> str:
         return f"{gender}:{given + ' ' if len(parts) > 1 else ''}{surname}"
     if kind == "ip":
         return ".".join(str(1 + take(254)) for _ in range(4))
+    if kind == "ipv6":
+        return "2001:db8:" + ":".join(f"{1 + take(65535):x}" for _ in range(6))
     if kind == "email":
         user, _, host = identity.rpartition("@")
         other = lambda c: "0123456789"[take(10)] if c.isdigit() else "abcdefghijklmnopqrstuvwxyz"[take(26)] if c.isalpha() else c
         user = "".join(map(other, user[:40])) + ("" if attempt < 4 else str(attempt))
         return f"{user}@{''.join(map(other, host.rpartition('.')[0][:40]))}.example"
-    fixed = 1 if kind == "card" else max(1, len(identity) - 10)  # the card's issuer or the country code
+    fixed = 1 if kind == "card" else max(2 if identity[0] == "0" else 1, len(identity) - 10)  # the card's issuer, the country code or the start of an area code
     digits = identity[:fixed] + "".join(str(take(10)) for _ in identity[fixed:])
     if kind == "card" and luhn(identity) == 0:
         digits = digits[:-1] + next(d for d in "0123456789" if luhn(digits[:-1] + d) == 0)
     return digits
 
 
-def written(kind: str, identity: str, like: str) -> str:
-    """Write a surrogate the way the entity it replaces was written."""
+def written(kind: str, identity: str, like: str, replaced: str) -> str:
+    """Write a surrogate the way the entity ``replaced`` was written: a part of a name gives the same part."""
     if kind in ("phone", "card"):
-        digits = iter(identity)
+        digits = iter(identity[-len(re.sub(r"\D", "", like)) :])
         return re.sub(r"\d", lambda _: next(digits), like)
     if kind == "name":
-        identity = " ".join(part.capitalize() for part in identity.partition(":")[2].split(" "))
+        parts, whole = identity[2:].split(" "), replaced[2:].split(" ")
+        if len(whole) > 1 and " " not in like:
+            parts = parts[:1] if like.lower() == whole[0] else parts[1:]
+        identity = " ".join(part.capitalize() for part in parts)
     return identity.upper() if like.isupper() and len(like) > 1 else identity
 
 
@@ -170,7 +219,7 @@ def _replaced(texts: pd.Series, tables: pd.Series) -> pd.Series:
         known = {(row["kind"], row["identity"]): row["replacement"] for row in table}
         parts, at = [], 0
         for start, end, kind, identity in entities(text):
-            parts += [text[at:start], written(kind, known[kind, identity], text[start:end])]
+            parts += [text[at:start], written(kind, known[kind, identity], text[start:end], identity)]
             at = end
         out.append("".join(parts) + text[at:])
     return pd.Series(out, dtype=object)
