@@ -9,6 +9,7 @@ versions are penalised while fitting, so all groups of a kind end up alike.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -37,12 +38,30 @@ THRESHOLD = 0.3
 STEMS = (4, 5)
 
 
-def words_of(text: str | None) -> set[str]:
-    """The words of a text and, marked with ``*``, their beginnings, which inflected forms share."""
-    words = set(WORD.findall(text.lower())) if text else set()
+def with_beginnings(words: set[str]) -> set[str]:
+    """The words and, marked with ``*``, their beginnings, which inflected forms share."""
     return words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in STEMS))
 
 
+def words_of(text: str | None) -> set[str]:
+    """The words of a text and their beginnings."""
+    return with_beginnings(set(WORD.findall(text.lower())) if text else set())
+
+
+def swapped(words: set[str]) -> Iterator[set[str]]:
+    """``words_of`` each text that has another group of the same kind in place of one that ``words`` names.
+
+    Each comes a second time with the old beginnings, as other forms of the name may keep them in a text.
+    """
+    whole = {w for w in words if not w.endswith("*")}
+    for names in GROUPS.values():
+        for name in whole.intersection(names):
+            for other in names:
+                if other != name:
+                    yield with_beginnings(whole - {name} | {other})
+                    yield words - {name} | {other}
+
+
 @dataclass
 class Model:
     """Weights of words and the score of a text without any of them, as log-odds."""
@@ -100,32 +119,38 @@ def train(docs: DataFrame, labels: DataFrame, fairness: float = 1.0, sample: int
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = stored(texts.select("text", "toxic"), "labelled")
-    kinds = {name: kind for kind, names in GROUPS.items() for name in names}
-    vocabulary = sorted({*_telling_words(texts, words), *kinds})
+    vocabulary = sorted({*_telling_words(texts, words), *(name for names in GROUPS.values() for name in names)})
     place = {w: i for i, w in enumerate(vocabulary)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(place[w] for w in words_of(x) & place.keys()) for x in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column("toxic")], names=["found", "toxic"])
+            found = [words_of(x) for x in batch.column("text").to_pylist()]
+            # A swap is what it adds (place) and what it takes away (-1 - place).
+            swaps = [
+                [sorted([place[w] for w in (new - old) & place.keys()] + [-1 - place[w] for w in (old - new) & place.keys()]) for new in swapped(old)]
+                for old in found
+            ]
+            found = [sorted(place[w] for w in x & place.keys()) for x in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.list_(pa.int32())), pa.array(swaps, pa.list_(pa.list_(pa.int32()))), batch.column("toxic")], names=["found", "swaps", "toxic"]
+            )
 
-    rows = texts.mapInArrow(run, "found array<int>, toxic int").collect()  # at most `sample` short rows, and as many again for repeated ids
+    rows = texts.mapInArrow(run, "found array<int>, swaps array<array<int>>, toxic int").collect()  # at most `sample` short rows, and as many again for repeated ids
     y = np.array([r["toxic"] for r in rows], float)
     if not len(y) or y.min() == y.max():
         rate = np.clip(y.mean() if len(y) else 0.0, 1e-6, 1 - 1e-6)
         return Model({}, float(np.log(rate / (1 - rate))))
     x = np.zeros((len(rows), len(vocabulary) + 1), np.float32)
     x[:, -1] = 1
-    swaps = []
     for i, row in enumerate(rows):
         x[i, row["found"]] = 1
-        for name in (vocabulary[k] for k in row["found"] if vocabulary[k] in kinds):
-            for other in GROUPS[kinds[name]]:
-                change = np.zeros(x.shape[1], np.float32)
-                change[place[name]], change[place[other]] = -1, 1 - x[i, place[other]]
-                swaps.append(change)
-    gram = np.array(swaps or np.zeros((1, x.shape[1])), np.float32)
-    w = fit_weights(x, y, gram, fairness)
+    # Equal swaps are one row that weighs as much as all of them.
+    swaps = Counter(tuple(change) for row in rows for change in row["swaps"])
+    changes = np.zeros((len(swaps), x.shape[1]), np.float32)
+    for i, (change, count) in enumerate(swaps.items()):
+        for k in change:
+            changes[i, k if k >= 0 else -1 - k] = np.sqrt(count) * (1 if k >= 0 else -1)
+    w = fit_weights(x, y, changes, fairness)
     return Model({word: float(w[i]) for word, i in place.items() if abs(w[i]) > 1e-9}, float(w[-1]))
 
 
