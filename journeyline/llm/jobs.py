@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeyline.llm import decontamination, lz_dedup, packing, secret_scan, sharding, simhash, suffix_dedup, surrogates, toxicity
+from journeyline.llm import (
+    chunked_bpe,
+    decontamination,
+    fill_in_middle,
+    lz_dedup,
+    packing,
+    secret_scan,
+    sharding,
+    simhash,
+    suffix_dedup,
+    surrogates,
+    toxicity,
+)
 from journeyline.sources.tables import read_table
 
 #: Words in a run and differing bits of near duplicates.
@@ -98,3 +110,23 @@ def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = sharding.shards(rows, ["doc_id"], SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's tokens, and a digest of the text they stand for."""
+    rows = chunked_bpe.recoded(_documents(spark, data_dir))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def gapped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for filling gaps, with digests of the result and of the text rebuilt from it."""
+    rows = fill_in_middle.with_gaps(_documents(spark, data_dir))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256")]
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
