@@ -12,7 +12,7 @@ from journeyline.functions.dates import (
     utc_date,
     utc_date_of_epoch_ms,
 )
-from journeyline.functions.money import half_up, ratio, to_money
+from journeyline.functions.money import half_up, ratio, share, to_money
 from journeyline.functions.urls import (
     is_conversion,
     normalize_store,
@@ -30,6 +30,7 @@ __all__ = [
     "normalize_store",
     "ratio",
     "referrer_domain",
+    "share",
     "to_money",
     "traffic_source",
     "utc_date",

@@ -27,6 +27,17 @@ def half_up(c: Column | str, digits: int = 2) -> Column:
     return F.round(_col(c).cast(MONEY), digits).cast("double")
 
 
+def share(part: Column | str, whole: Column | str) -> Column:
+    """part / whole of two amounts in whole cents, rounded half-up to 2 places; NULL for a NULL side or a zero whole.
+
+    Worked out in whole numbers, since a quotient is itself rounded and could
+    fall on another side of a half.
+    """
+    a, b = ((_col(c) * 100).cast("long") for c in (part, whole))
+    hundredths = F.call_function("div", F.abs(a) * 200 + F.abs(b), F.abs(b) * 2)
+    return F.when(b != 0, F.signum(a) * F.signum(b) * hundredths / 100)
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """numerator / denominator as a double; NULL for a NULL side or a zero divisor."""
     num = _col(numerator).cast("double")

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeyline.functions import half_up, ratio, to_money
+from journeyline.functions import half_up, ratio, share, to_money
 from journeyline.operators.numbering import numbered
 from journeyline.sources.scratch import stored
 
@@ -191,17 +191,48 @@ def attribution_report(by_source: DataFrame, top_n: int = 9, tail_label: str = O
     """
     g = top_sources_with_tail(by_source, top_n, tail_label)
     grand = F.sum("_rev").over(Window.partitionBy())
-    share = F.when(grand != 0, F.round(F.col("_rev") / grand, 2))
     return (
         g.select(
             "source_group",
             F.col("_rev").cast("double").alias("attributed_revenue"),
-            share.cast("double").alias("percentage_total"),
+            share("_rev", grand).alias("percentage_total"),
         )
         .orderBy(*_report_order(tail_label))
     )
 
 
+def attribution_by_store(
+    credits: DataFrame, stores: DataFrame, top_n: int = 9, tail_label: str = OTHERS
+) -> DataFrame:
+    """The attribution report of each store, with shares of the store's revenue.
+
+    ``stores`` (order_id, store) names the store of every order; NULL is a store
+    of its own. The top is ranked from each task's own top rows, and the tail is
+    what is missing to the store's total, so no task sorts a whole store.
+    Ordered by store (NULL last), then as in ``attribution_report``.
+    """
+    by_source = credits.join(stores, "order_id").groupBy("store", F.col("session_source").alias("source"))
+    revenue = by_source.agg(F.round(F.sum(credit(credits)), 2).cast("decimal(38,2)").alias("_rev"))
+    revenue = stored(revenue, "store-sources")
+    order = [F.col("_rev").desc_nulls_last(), F.col("source").asc_nulls_last()]
+    ranked = revenue.withColumn("_rank", F.row_number().over(Window.partitionBy("store").orderBy(*order)))
+    top = ranked.filter(F.col("_rank") <= top_n).drop("_rank")
+    counted = [F.sum("_rev").alias("_rev"), F.count("_rev").alias("_amounts"), F.count(F.lit(1)).alias("_sources")]
+    whole = revenue.groupBy("store").agg(*counted)
+    part = top.groupBy("store").agg(*counted).toDF("_store", "_top", "_top_amounts", "_top_sources")
+    both = whole.join(part, F.col("store").eqNullSafe(F.col("_store"))).filter(F.col("_sources") > F.col("_top_sources"))
+    left = F.when(F.col("_amounts") > F.col("_top_amounts"), F.col("_rev") - F.coalesce("_top", F.lit(0)))
+    tail = both.select("store", F.lit(tail_label).alias("source"), left.cast("decimal(38,2)").alias("_rev"))
+    groups = top.unionByName(tail).groupBy("store", F.col("source").alias("source_group")).agg(F.sum("_rev").alias("_rev"))
+    store_total = F.sum("_rev").over(Window.partitionBy("store"))  # at most top_n + 1 rows for each store
+    return groups.select(
+        "store",
+        "source_group",
+        F.col("_rev").cast("double").alias("attributed_revenue"),
+        share("_rev", store_total).alias("percentage_total"),
+    ).orderBy(F.col("store").asc_nulls_last(), *_report_order(tail_label))
+
+
 def attribution_report_plain(by_source: DataFrame, top_n: int = 9, tail_label: str = "10+ others") -> DataFrame:
     """The listing's variant: a '10+ others' tail and no share column."""
     g = top_sources_with_tail(by_source, top_n, tail_label)

@@ -97,13 +97,23 @@ def first_order_rows(pixel: DataFrame) -> DataFrame:
     )
 
 
+def _rows_since(pixel: DataFrame, since: str) -> DataFrame:
+    return conversion_rows(pixel).filter(utc_date("processed_at") >= F.lit(since).cast("date"))
+
+
+def order_stores(pixel: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
+    """``order_id`` and ``store`` of every unique order, from the same row as in ``unique_orders``."""
+    first = first_row_per_order(_rows_since(pixel, since), "timestamp_ms", ["shop_url"])
+    return first.select("order_id", normalize_store("shop_url").alias("store"))
+
+
 def unique_orders(pixel: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
     """One row per order processed on or after ``since`` (UTC date), first by event time.
 
     The cutoff applies before the choice, so a row processed before ``since``
     can never be chosen. Orders with a NULL IP or total stay.
     """
-    kept = conversion_rows(pixel).filter(utc_date("processed_at") >= F.lit(since).cast("date"))
+    kept = _rows_since(pixel, since)
     first = first_row_per_order(kept, "timestamp_ms", ["event_id", "timestamp_ms", "processed_at", "order_total", "ip"])
     return first.select(
         "order_id",

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from journeyline.operators import attribution as attr
-from journeyline.operators import reporting
-from journeyline.plans.common import by_source, credits, journeys
+from journeyline.operators import removal, reporting
+from journeyline.operators.orders import order_stores
+from journeyline.operators.visits import visits
+from journeyline.plans.common import by_source, credits, journeys, own_domain, pixel, since
 from journeyline.sources.store import TableStore
 from journeyline.sources.tables import read_table
 
@@ -58,6 +60,17 @@ def attribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore.for_data(spark, data_dir).write("u_model", attribution_report_table(spark, data_dir), ordered=True)
 
 
+def attribution_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attribution report of each store."""
+    stores = order_stores(pixel(spark, data_dir), since(spark))
+    return attr.attribution_by_store(credits(spark, data_dir), stores)
+
+
+def removal_effect_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue credited by the sales that would be lost without each source."""
+    return removal.removal_effect_attribution(visits(pixel(spark, data_dir), own_domain(spark)))
+
+
 def attribution_report_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     return attr.attribution_report_plain(by_source(spark, data_dir))
 

@@ -10,6 +10,8 @@ back to chosen rows where the jobs use ``min_by``. Times are compared in UTC.
 
 from __future__ import annotations
 
+import re
+
 # Shared building blocks --------------------------------------------------
 
 CONVERSIONS = """
@@ -127,9 +129,15 @@ def _with(*blocks: str) -> str:
     return "WITH " + ",".join(b.strip().rstrip(",") for b in blocks)
 
 
+def _share(part: str, whole: str) -> str:
+    """part / whole rounded half-up to 2 places, in whole numbers; for amounts of at least 0."""
+    share = f"CASE WHEN {whole} != 0 THEN (200 * {part} + {whole}) // (2 * {whole}) / 100 END"
+    return re.sub(r"cents\((\w+)\)", r"round(\1 * 100)::HUGEINT", share)
+
+
 def _report(tail: str, with_share: bool) -> str:
     share = (
-        ",\n       round(sum(attributed_revenue)::DECIMAL(38,2) / sum(sum(attributed_revenue)::DECIMAL(38,2)) OVER (), 2)::DOUBLE AS percentage_total"
+        ",\n       " + _share("sum(cents(attributed_revenue))", "sum(sum(cents(attributed_revenue))) OVER ()") + " AS percentage_total"
         if with_share
         else ""
     )
@@ -354,6 +362,27 @@ REVENUE_BY_SOURCE = _with(JOURNEYS) + "\nSELECT source, attributed_revenue FROM
 RANK_SOURCES = _with(JOURNEYS) + "\nSELECT source, attributed_revenue, revenue_rank FROM ranked"
 
 ATTRIBUTION_REPORT = _report("Others", True)
+ATTRIBUTION_BY_STORE = _with(JOURNEYS) + f""",
+store_of AS (
+  SELECT order_id, {STORE} AS store
+  FROM uo JOIN (SELECT DISTINCT event_id, shop_url FROM pixel_events) USING (event_id)
+),
+store_sources AS (
+  SELECT store, session_source AS source,
+         round(sum(normalized_weight * order_total)::DECIMAL(38,10), 2)::DOUBLE AS revenue
+  FROM credits JOIN store_of USING (order_id) GROUP BY ALL
+),
+places AS (
+  SELECT *, row_number() OVER (PARTITION BY store ORDER BY revenue DESC NULLS LAST, source NULLS LAST) AS place
+  FROM store_sources
+)
+SELECT store, CASE WHEN place <= 9 THEN source ELSE 'Others' END AS source_group,
+       sum(revenue::DECIMAL(38,2))::DOUBLE AS attributed_revenue,
+       {_share("sum(cents(revenue))", "sum(sum(cents(revenue))) OVER (PARTITION BY store)")} AS percentage_total
+FROM places
+GROUP BY 1, 2
+ORDER BY store NULLS LAST, (source_group IS NOT DISTINCT FROM 'Others'), attributed_revenue DESC NULLS LAST, source_group NULLS LAST"""
+
 ATTRIBUTION_REPORT_PLAIN = _report("10+ others", False)
 
 ATTRIBUTION_TOTALS = (
@@ -611,6 +640,36 @@ SELECT * FROM pixel_events
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
 """
 
+VISIT_FUNNEL = f"""WITH once AS (
+  SELECT DISTINCT ON (event_id) *, {SOURCE} AS source
+  FROM pixel_events WHERE ip IS NOT NULL AND timestamp_ms IS NOT NULL
+),
+spaced AS (
+  SELECT *, timestamp_ms - lag(timestamp_ms) OVER (PARTITION BY ip ORDER BY timestamp_ms, event_id) AS pause FROM once
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE pause IS NULL OR pause >= 1801000) OVER (
+      PARTITION BY ip ORDER BY timestamp_ms, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+  FROM spaced
+),
+placed AS (
+  SELECT ip, visit, count(*) AS orders, sum(order_total::DECIMAL(38,10)) AS revenue FROM (
+    SELECT DISTINCT ON (order_id) * FROM numbered
+    WHERE order_id IS NOT NULL AND page_path LIKE '%/thank_you' ORDER BY order_id, timestamp_ms, event_id)
+  GROUP BY ALL
+),
+visits AS (
+  SELECT ip, visit, first(source ORDER BY timestamp_ms, event_id) AS source,
+         bool_or(event_name = 'product_viewed') AS product, bool_or(event_name = 'cart_viewed') AS cart
+  FROM numbered GROUP BY ALL
+)
+SELECT source, count(*) AS visits, count(*) FILTER (WHERE product) AS product_visits,
+       count(*) FILTER (WHERE cart) AS cart_visits, count(orders) AS buying_visits,
+       count(orders) / count(*) AS conversion_rate, coalesce(sum(orders), 0)::BIGINT AS orders,
+       round(coalesce(sum(revenue), 0), 2)::DOUBLE AS revenue
+FROM visits LEFT JOIN placed USING (ip, visit)
+GROUP BY source"""
+
 BY_NAME = {
     "scan_pixel": SCAN_PIXEL,
     "scan_tenants": SCAN_TENANTS,
@@ -653,6 +712,8 @@ BY_NAME = {
     "revenue_by_source": REVENUE_BY_SOURCE,
     "rank_sources": RANK_SOURCES,
     "attribution_report": ATTRIBUTION_REPORT,
+    "attribution_by_store": ATTRIBUTION_BY_STORE,
+    "visit_funnel": VISIT_FUNNEL,
     "attribution_report_plain": ATTRIBUTION_REPORT_PLAIN,
     "attribution_totals": ATTRIBUTION_TOTALS,
     "report_value_lookup": REPORT_VALUE_LOOKUP,

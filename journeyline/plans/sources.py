@@ -21,7 +21,7 @@ from journeyline.operators import orders as od
 from journeyline.plans import campaigns as campaign_jobs
 from journeyline.plans.common import journeys, pixel
 from journeyline.session import join_path, table_path
-from journeyline.sources import csv_exports, jsonl
+from journeyline.sources import backfill, csv_exports, jsonl
 from journeyline.sources.scratch import stored
 from journeyline.sources.store import TableStore
 from journeyline.sources.tables import read_table
@@ -54,21 +54,30 @@ def pixel_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_exports.pixel_csv_rejects(csv_exports.pixel_export_lines(read_table(spark, data_dir, "export_lines")))
 
 
+def _cleaned(spark: SparkSession, data_dir: str, kind: str) -> csv_exports.CleanRun:
+    run = _run_dir(spark, data_dir, kind)
+    lines = read_table(spark, data_dir, "export_lines")
+    return csv_exports.csv_to_jsonl(lines, join_path(run, "clean"), join_path(run, "quarantine"))
+
+
 def csv_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw event exports into JSON lines and a quarantine; return the clean rows."""
-    run = _run_dir(spark, data_dir, "csv_to_jsonl")
-    result = csv_exports.csv_to_jsonl(
-        read_table(spark, data_dir, "export_lines"), join_path(run, "clean"), join_path(run, "quarantine")
-    )
-    return csv_exports.read_clean_jsonl(spark, result.clean_path)
+    return csv_exports.read_clean_jsonl(spark, _cleaned(spark, data_dir, "csv_to_jsonl").clean_path)
+
+
+def backfill_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the events of the event table and the raw exports as ``all_events``, by date, and return them.
+
+    Malformed lines are set aside with a reason.
+    """
+    exported = csv_exports.read_clean_jsonl(spark, _cleaned(spark, data_dir, "backfill_exports").clean_path)
+    merged = backfill.with_exported_events(pixel(spark, data_dir), exported).hint("rebalance", "event_date")
+    return TableStore.for_data(spark, data_dir).write("all_events", merged, partition_by=["event_date"])
 
 
 def load_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw event exports, load them into the table ``loaded_events`` and return their rows from it."""
-    run = _run_dir(spark, data_dir, "load_jsonl")
-    result = csv_exports.csv_to_jsonl(
-        read_table(spark, data_dir, "export_lines"), join_path(run, "clean"), join_path(run, "quarantine")
-    )
+    result = _cleaned(spark, data_dir, "load_jsonl")
     table = jsonl.load_jsonl(spark, result.clean_path, join_path(TableStore.for_data(spark, data_dir).root, "loaded_events"))
     files = csv_exports.read_clean_jsonl(spark, result.clean_path).select("file_name").distinct()
     return table.join(files, "file_name", "left_semi").select(*table.columns)
@@ -153,7 +162,7 @@ def build_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, join_path(sources.root, "_pages"))
     counts = []
     for name, df in page_results(spark, data_dir, sources).items():
-        store.write(name, df)
+        store.write(name, df, ordered=True)
         counts.append((name, store.row_count(name)))
     return spark.createDataFrame(counts, COUNTS).select(F.col("name").alias("page_query"), "row_count")
 

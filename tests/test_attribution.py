@@ -105,3 +105,30 @@ def test_direct_share_and_channels(spark):
     channels = spark.createDataFrame([("google", "Paid search"), ("Google", "Other")], "source string, channel string")
     got = {r.channel: (r.sources, r.attributed_revenue) for r in attr.revenue_by_channel(by_source, channels).collect()}
     assert got == {"Paid search": (1, 30.0), None: (2, 70.0)}
+
+
+def test_shares_are_rounded_once(spark):
+    # 124,999.96 of 1,000,000 is just below an eighth, and 5 of 1,000 exactly half a hundredth.
+    rows = [("a", 124_999.96), ("b", 875_000.04)]
+    report = attr.attribution_report(spark.createDataFrame(rows, "source string, attributed_revenue double"))
+    assert {r.source_group: r.percentage_total for r in report.collect()} == {"a": 0.12, "b": 0.88}
+    halves = attr.attribution_report(spark.createDataFrame([("a", 5.0), ("b", 995.0)], "source string, attributed_revenue double"))
+    assert {r.source_group: r.percentage_total for r in halves.collect()} == {"a": 0.01, "b": 1.0}
+
+
+def test_report_of_each_store(spark):
+    # Made-up orders: a store with more than nine sources and one called like the tail, a small one, and one without revenue.
+    schema = "order_id long, session_source string, normalized_weight double, order_total double"
+    sources = [None, attr.OTHERS, *"abcdefghij"]
+    rows = [(n, s, 1.0, 100.0 - n) for n, s in enumerate(sources)] + [(50, "a", 0.5, 1.0), (50, "b", 0.5, 1.0), (60, "a", None, 7.0)]
+    stores = [(n, "big") for n in range(len(sources))] + [(50, None), (60, "none")]
+    found = attr.attribution_by_store(spark.createDataFrame(rows, schema), spark.createDataFrame(stores, "order_id long, store string"))
+    got = [tuple(r) for r in found.collect()]
+    top = [("big", s, 100.0 - n, 0.09 if n < 8 else 0.08) for n, s in enumerate(sources[:9]) if s != attr.OTHERS]
+    assert [r[:3] for r in got[:8]] == [r[:3] for r in top]
+    assert got[8:] == [
+        ("big", attr.OTHERS, 99.0 + 91.0 + 90.0 + 89.0, 0.33),
+        ("none", "a", None, None),
+        (None, "a", 0.5, 0.5),
+        (None, "b", 0.5, 0.5),
+    ]

@@ -12,7 +12,7 @@ from locations import data_root
 from pyspark.sql import functions as F
 
 from journeyline import schemas
-from journeyline.sources import csv_exports, jsonl
+from journeyline.sources import backfill, csv_exports, jsonl
 from journeyline.sources.tables import read_table
 
 NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -191,3 +191,34 @@ def test_reloading_a_corrected_file_leaves_no_old_rows(spark, scratch_dir):
     assert load("first", {"a": [1, 2, 3], "b": [2]}) == [("a", 1), ("a", 2), ("a", 3), ("b", 2)]
     assert load("corrected", {"a": [1, 4]}) == [("a", 1), ("a", 4), ("b", 2)]
     assert load("again", {"a": [1, 4]}) == [("a", 1), ("a", 4), ("b", 2)]
+
+
+def test_reloading_leaves_one_stored_row_for_each_line(spark, scratch_dir):
+    lines = read_table(spark, os.path.join(data_root(), "sf0.001"), "export_lines")
+    run = csv_exports.csv_to_jsonl(lines, scratch_dir + "/clean", scratch_dir + "/bad")
+    for _ in range(2):
+        jsonl.load_jsonl(spark, run.clean_path, scratch_dir + "/table")
+        assert spark.read.parquet(scratch_dir + "/table").count() == run.valid
+
+
+def test_backfilled_events(spark):
+    events = read_table(spark, os.path.join(data_root(), "sf0.001"), "pixel_events")
+    lines = read_table(spark, os.path.join(data_root(), "sf0.001"), "export_lines")
+    exported = csv_exports.clean_pixel_rows(csv_exports.pixel_export_lines(lines))
+    live = {r.event_id: r.asDict() for r in events.collect()}
+    # The sample's exports share no event with the table, so some lines get the id of one that it has.
+    exported = exported.withColumn("event_id", F.when(F.col("line_no") % 9 == 0, min(live)).otherwise(F.col("event_id")))
+    expected = {}
+    for r in sorted(exported.collect(), key=lambda r: (r.file_name, r.line_no)):
+        expected.setdefault(r.event_id, {name: r.asDict().get(name) for name in schemas.PIXEL_EVENTS.names})
+    assert expected.keys() - live.keys() and expected.keys() & live.keys()
+    expected |= live
+    merged = backfill.with_exported_events(events, exported)
+    found = {r.event_id: r.asDict() for r in merged.collect()}
+    assert merged.count() == len(found)
+    for row in found.values():
+        day = row.pop("event_date")
+        assert day == (None if row["timestamp_ms"] is None else dt.date(1970, 1, 1) + dt.timedelta(row["timestamp_ms"] // 86_400_000))
+    assert found == expected
+    again = backfill.with_exported_events(merged, exported.union(exported).orderBy("line_no"))
+    assert {r.event_id: {k: v for k, v in r.asDict().items() if k != "event_date"} for r in again.collect()} == expected
