@@ -1,10 +1,11 @@
 """Find credentials in documents with a random forest that knows the usual false alarms.
 
-Every long run of key-like characters is a candidate. What sets a secret apart
-from a file digest, an id, a placeholder or a long word are its length, how its
-characters follow each other, how much of it dictionary words cover, where the
-document comes from, and the words next to it. A forest learns this from
-labelled findings and keeps the candidates that look like secrets.
+Candidates are all long runs of key-like characters, and whatever is assigned to
+a name like ``password``, however short. What sets a secret apart from a file
+digest, an id, a placeholder or a long word are its length, how its characters
+follow each other, how much of it dictionary words cover, where the document
+comes from, and the words next to it. A forest learns this from labelled
+findings and keeps the candidates that look like secrets.
 """
 
 from __future__ import annotations
@@ -21,23 +22,31 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeyline.llm.storage import stored
 
-CANDIDATE = re.compile(r"[A-Za-z0-9_+/\-]{14,}={0,2}")
+RUN = re.compile(r"[A-Za-z0-9_+/\-]{14,}={0,2}")
 #: Characters looked at on each side of a candidate.
 AROUND = 40
 SECRET_WORDS = {"token", "secret", "password", "passwd", "pwd", "key", "apikey", "api_key", "access_key", "secret_key", "auth", "bearer", "credential", "credentials", "private", "client_secret"}
+#: A value after a secret word: all that is quoted, or else up to the next blank.
+ASSIGNED = re.compile(
+    rf"(?<![^\W_])(?:{'|'.join(sorted(SECRET_WORDS, key=len, reverse=True))})[\w.-]{{0,30}}[\"']?[ \t]{{0,3}}(?::=|=>|[:=])[ \t]{{0,3}}"
+    r"(?:\"(?P<double>[^\"\n]+)\"|'(?P<single>[^'\n]+)'|(?P<bare>[^\s\"'<>,;]+))",
+    re.IGNORECASE,
+)
 DIGEST_WORDS = {"commit", "sha", "sha1", "sha256", "md5", "digest", "checksum", "hash", "etag", "uuid", "guid", "revision", "integrity", "blob", "tree"}
 SAMPLE_WORDS = {"example", "sample", "dummy", "placeholder", "test", "fake", "changeme", "your", "xxx", "todo"}
 FEATURES = [
-    "length", "digits", "uppers", "turns", "surprise", "distinct", "covered", "hex_only",
+    "length", "digits", "uppers", "symbols", "code", "turns", "surprise", "distinct", "covered", "hex_only",
     "assigned", "quoted", "secret_word", "digest_word", "sample_word", "test_path", "docs_path", "path_depth",
 ]
 THRESHOLD = 0.5
 MASK = "[SECRET]"
+#: Secrets of this length are masked wherever a text repeats them, shorter ones only where they were found.
+UNMISTAKABLE = 8
 
 
 @lru_cache(maxsize=1)
@@ -88,6 +97,8 @@ def features(before: str, value: str, after: str, path: str | None, vocabulary:
         float(min(size, 200)),
         kinds.count(2) / size,
         kinds.count(1) / size,
+        kinds.count(3) / size,
+        float(any(c in "()[]{}<>$% " for c in value)),
         sum(a != b for a, b in zip(kinds, kinds[1:])) / size,
         sum(bits.get(a + b, 10.0) for a, b in zip(low, low[1:])) / size,
         len(set(value)) / min(size, 40),
@@ -104,6 +115,24 @@ def features(before: str, value: str, after: str, path: str | None, vocabulary:
     ]
 
 
+def found_in(text: str | None) -> Iterator[tuple[int, int]]:
+    """Start and end of every candidate, none of which overlap."""
+    text, assigned = text or "", []
+    for found in ASSIGNED.finditer(text):
+        assigned.append(found.span(found.lastgroup))
+    at = iter([*assigned, (len(text) + 1, 0)])
+    start, end = next(at)
+    for run in RUN.finditer(text):
+        while end and end <= run.start():
+            yield start, end
+            start, end = next(at)
+        if run.end() <= start:
+            yield run.span()
+    while end:
+        yield start, end
+        start, end = next(at)
+
+
 def starter_findings(spark: SparkSession, vocabulary: str, count: int = 6_000, seed: int = 0) -> DataFrame:
     """Labelled findings (before, value, after, path, label) to begin with, before own ones are at hand.
 
@@ -121,6 +150,21 @@ def starter_findings(spark: SparkSession, vocabulary: str, count: int = 6_000, s
         keys = [text(hexes, pick.choice([16, 18, 24, 32, 40, 64])), text(mixed, pick.randint(16, 64)), text(mixed + "+/", 40), text(upper, pick.randint(16, 32))]
         key = pick.choice([*keys, keys[0].upper()])
         path = pick.choice([None, "src", "src/app/settings.py", "config/prod.env", "pages/index.html", "notes.txt"])
+        if i % 4 == 1:  # a password that somebody made up, or a row of letters that a service did
+            word = pick.choice(words)
+            leet = word.translate(str.maketrans("aeiost", "431057")) if pick.random() < 0.5 else word.capitalize()
+            chosen = [leet + pick.choice("!&#*?-_.") + text("0123456789", pick.randint(1, 4)), leet + text("0123456789", pick.randint(1, 4)) + pick.choice(["", "!", "?"])]
+            chosen += [leet + pick.choice("-_.") + pick.choice(words), text(mixed + "!#*&%@", pick.randint(6, 16)), text("abcdefghijklmnopqrstuvwxyz", 16)]
+            name = pick.choice(["password", "passwd", "pwd", "PASSWORD", "DB_PASSWORD", "secret", "token", "auth"])
+            before, after = pick.choice([(f'{name} = "', '"'), (f"{name}=", "\n"), (f"{name}: ", " "), (f"{name}='", "'")])
+            rows.append((f"{some(2)} {before}", pick.choice(chosen), f"{after} {some(2)}", path, 1))
+            continue
+        if i % 4 == 2 and pick.random() < 0.6:  # what else is assigned to such names
+            name = pick.choice(sorted(SECRET_WORDS))
+            harmless = ["None", "null", "true", "false", "string", "str", "required", "getToken()", "os.environ[", "$PASSWORD", "${TOKEN}", "{{", "%s", "***", "****", "1", "..."]
+            value = pick.choice([pick.choice(harmless), pick.choice(words), text("0123456789", pick.randint(1, 4)), f"get_{pick.choice(words)}()", f"self.{pick.choice(words)}"])
+            rows.append((f"{some(2)} {name}{pick.choice([': ', ' = ', '='])}", value, " " + some(2), path, 0))
+            continue
         if i % 2:
             name = pick.choice(sorted(SECRET_WORDS))
             name = pick.choice([name, name.upper()])
@@ -131,6 +175,7 @@ def starter_findings(spark: SparkSession, vocabulary: str, count: int = 6_000, s
             continue
         plain = [
             (some(3) + " ", "".join(pick.choices(words, k=3))),
+            (some(3) + " ", text("abcdefghijklmnopqrstuvwxyz", pick.randint(14, 24))),
             (some(3) + " ", "".join(text("aeiou", 1) + text("bcdfglmnrst", pick.randint(1, 2)) for _ in range(pick.randint(6, 12)))),
             (some(3) + " ", pick.choice("-_/").join(pick.choices(words, k=3))),
             (some(3) + " ", text("0123456789", pick.randint(14, 20))),
@@ -158,6 +203,11 @@ def train(findings: DataFrame, vocabulary: str, seed: int = 0) -> PipelineModel:
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
 
 
+def text_key(column: str) -> list[Column]:
+    """What tells a text from others."""
+    return [F.xxhash64(column).alias("text_hash"), F.octet_length(column).alias("text_bytes")]
+
+
 def candidates(docs: DataFrame, vocabulary: str, path: str | None = None) -> DataFrame:
     """Every candidate of every text with its place and features.
 
@@ -170,21 +220,18 @@ def candidates(docs: DataFrame, vocabulary: str, path: str | None = None) -> Dat
         for batch in batches:
             rows, starts, values, x = [], [], [], []
             for i, (text, where) in enumerate(zip(batch.column("text").to_pylist(), batch.column("path").to_pylist())):
-                for found in CANDIDATE.finditer(text or ""):
-                    s, e = found.span()
-                    if found[0].isalpha() and (found[0].islower() or found[0][1:].islower()):
-                        continue  # a long word, not a candidate
+                for s, e in found_in(text):
                     rows.append(i)
                     starts.append(s)
-                    values.append(found[0])
-                    x.append(features(text[max(0, s - AROUND) : s], found[0], text[e : e + AROUND], where, vocabulary))
+                    values.append(text[s:e])
+                    x.append(features(text[max(0, s - AROUND) : s], text[s:e], text[e : e + AROUND], where, vocabulary))
             columns = [batch.column(c).take(pa.array(rows, pa.int64())) for c in names]
             measured = [pa.array(c, pa.float64()) for c in zip(*x)] or [pa.array([], pa.float64())] * len(FEATURES)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(starts, pa.int64()), pa.array(values, pa.string()), *measured], names=[*names, "start", "value", *FEATURES])
 
     text = F.col("text").cast("string")
     where = F.col(path).cast("string") if path else F.lit(None).cast("string")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("text_bytes"), text.alias("text"), where.alias("path"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *text_key("text"), text.alias("text"), where.alias("path"))
     schema = "doc_id long, text_hash long, text_bytes int, start long, value string, " + ", ".join(f"{c} double" for c in FEATURES)
     return rows.mapInArrow(run, schema)
 
@@ -200,10 +247,14 @@ def secrets(docs: DataFrame, model: PipelineModel, vocabulary: str, path: str |
 
 def redacted(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` with each secret of ``found`` replaced by ``MASK`` in ``text``; all rows and columns stay."""
-    longest_first = F.transform(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False), lambda x: x["value"])
-    values = found.groupBy(F.col("text_hash").alias("_hash"), F.col("text_bytes").alias("_bytes")).agg(longest_first.alias("_values"))
+    last_first = F.sort_array(F.collect_set(F.struct("start", F.length("value").alias("n"), "value")), asc=False)
+    values = found.groupBy(F.col("text_hash").alias("_hash"), F.col("text_bytes").alias("_bytes")).agg(last_first.alias("_values"))
     match = (F.xxhash64(docs["text"]) == F.col("_hash")) & (F.octet_length(docs["text"]) == F.col("_bytes"))
-    masked = F.aggregate("_values", docs["text"], lambda text, value: F.replace(text, value, F.lit(MASK)))
+    cut = lambda text, x: F.concat(F.left(text, x["start"].cast("int")), F.lit(MASK), F.substr(text, (x["start"] + x["n"] + 1).cast("int")))
+    masked = F.aggregate("_values", docs["text"].cast("string"), cut)
+    longest_first = F.sort_array(F.transform("_values", lambda x: F.struct(x["n"].alias("n"), x["value"].alias("value"))), asc=False)
+    again = F.filter(longest_first, lambda x: x["n"] >= UNMISTAKABLE)
+    masked = F.aggregate(again, masked, lambda text, x: F.replace(text, x["value"], F.lit(MASK)))
     text = F.when(F.col("_values").isNull(), docs["text"]).otherwise(masked).alias("text")
     joined = docs.join(values, match, "left")
     return joined.select(*[text if c == "text" else docs[c] for c in docs.columns])
