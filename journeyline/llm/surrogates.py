@@ -4,15 +4,18 @@ The same entity gets the same surrogate everywhere (coreference), different
 entities get different ones, and no surrogate is an entity of the corpus. A
 keyed hash draws each surrogate; draws that collide are repeated until none do.
 Names keep their gender and script, numbers their punctuation, card numbers
-their check digit and addresses their host structure. A title tells a name;
-the person's other mentions in the text, in full or in part, are then known too.
+their check digit and addresses their host structure. A title or a common given
+name before a surname tells a person; other mentions in the text, in full or in
+part, are then known too.
 """
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import ipaddress
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -41,10 +44,28 @@ SYLLABLES = {
     "cyrillic": ("бар", "вол", "гор", "дан", "кир", "лаз", "мор", "нев", "рад", "сол", "тар", "чер"),
     "greek": ("βαρ", "γαλ", "δημ", "καρ", "λαμ", "μαν", "παπ", "σαβ", "ταρ", "χρι"),
 }
+#: Common given names that are hardly ever anything else, besides those above.
+COMMON = {
+    "f": (
+        "Amanda Amelia Andrea Angela Anne Barbara Beatrice Brigitte Camille Carmen Caroline Catherine Charlotte Christina Claudia Cynthia Deborah Diana "
+        "Dorothy Elizabeth Emily Emma Eva Fatima Franziska Hannah Helen Ingrid Isabella Jennifer Jessica Johanna Karen Katharina Kimberly Linda Lisa "
+        "Lucia Margaret Martha Michelle Monika Nancy Nicole Olivia Patricia Petra Rachel Rebecca Sabine Sandra Sarah Stephanie Susan Teresa Ursula"
+    ),
+    "m": (
+        "Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel Dennis Dieter Donald Edward Eric Fernando Francisco "
+        "Frederik George Gregory Hans Henry Jacob James Javier Jason Jeffrey Johannes John Joseph Joshua Juan Jürgen Kenneth Kevin Klaus Lukas Luis "
+        "Manuel Matthew Michael Miguel Mohammed Nicholas Patrick Paul Peter Philippe Pierre Richard Robert Ronald Stefan Steven Thomas Timothy William Wolfgang"
+    ),
+}
+GENDERS = {name: g for g, names in COMMON.items() for name in names.split()} | {name: g for (_, g), names in GIVEN.items() for name in names}
+_GIVEN = "|".join(sorted(GENDERS, key=len, reverse=True))
 _TITLE = "|".join(sorted((t for titles in TITLES.values() for t in titles), key=len, reverse=True))
 _NAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
 ENTITY = re.compile(
-    rf"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    # Possessive and only from its beginning, so that a long run of letters is read once.
+    rf"(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)"
+    rf"|(?P<iban>(?<!\w)[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{2,7}}(?: ?[A-Z\d]{{1,3}})?(?!\w))"
+    rf"|(?P<ssn>(?<![\w.+/-])(?!000|666|9)\d{{3}}-(?!00)\d\d-(?!0000)\d{{4}}(?![\w-]|\.\d))"
     rf"|(?P<ipv6>(?<![\w:.])(?:[0-9A-Fa-f]{{0,4}}:){{2,7}}(?:(?:\d{{1,3}}\.){{3}}\d{{1,3}}|[0-9A-Fa-f]{{0,4}})(?![\w:]))"
     rf"|(?P<ip>(?<![\d.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\d.]*\d))"
     rf"|(?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,4}}(?!\w))"
@@ -53,9 +74,10 @@ ENTITY = re.compile(
     rf"|(?P<american>(?<![\w.+/-])(?:1[ .-])?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}(?![\w-]|\.\d))"
     rf"|(?P<national>(?<![\w.+/-])(?:\(?0[1-9]\d{{1,3}}\)?[ /-]?\d{{3,4}}[ -]?\d{{3,5}}|0[1-9](?:[ .-]\d\d){{4}})(?![\w-]|\.\d))"
     rf"|(?<!\w)(?:(?P<title>{_TITLE})\.? )(?P<name>{_NAME}(?: {_NAME})?)"
+    rf"|(?<![\w-])(?P<person>(?:{_GIVEN}) {_NAME})"
 )
 #: What has none of these characters or words can hold no entity.
-HINT = rf"[0-9@]|{_TITLE}"
+HINT = rf"[0-9@]|{_TITLE}|{_GIVEN}"
 
 
 def _script(text: str) -> str:
@@ -69,6 +91,12 @@ def luhn(digits: str) -> int:
     return sum(doubled) % 10
 
 
+def iban(account: str) -> str:
+    """An account number with the check digits (characters 3 and 4) that fit it."""
+    digits = "".join(str(int(c, 36)) for c in account[4:] + account[:2] + "00")
+    return f"{account[:2]}{98 - int(digits) % 97:02d}{account[4:]}"
+
+
 def _ipv6(value: str) -> str | None:
     """The usual spelling of an address; None for times, scopes and the like."""
     try:
@@ -92,6 +120,15 @@ def _patterned(text: str) -> Iterator[tuple[int, int, str, str]]:
             value = re.sub("['’]s$", "", " ".join(words))
             gender = next(g for g, titles in TITLES.items() if found["title"] in titles)
             yield start, start + len(value), kind, f"{gender}:{value.lower()}"
+        elif kind == "person":
+            given, surname = value.split(" ")
+            surname = re.sub("['’]s$", "", surname)
+            if surname[0].isupper() and len(surname) > 1:
+                yield start, start + len(given) + 1 + len(surname), "name", f"{GENDERS[given]}:{given} {surname}".lower()
+        elif kind == "iban":
+            account = value.replace(" ", "")
+            if iban(account) == account:
+                yield start, end, kind, account
         elif kind == "email":
             yield start, end, kind, value.lower()
         elif kind == "ipv6":
@@ -103,26 +140,37 @@ def _patterned(text: str) -> Iterator[tuple[int, int, str, str]]:
             yield start, end, "phone" if kind == "national" else kind, value if kind == "ip" else re.sub(r"\D", "", value)
 
 
-def _nearest(people: list[tuple[int, str]], name: str, at: int, gender: str = "") -> str | None:
-    """Of the people that ``name`` fits, the one named last before ``at``, or else first after it."""
-    fits = [(start, who) for start, who in people if who.startswith(gender) and (who[2:] == name or name in who[2:].split(" "))]
-    return max((x for x in fits if x[0] <= at), default=min(fits, default=(0, None)))[1]
+class _People:
+    """People by their full names and the parts of these, in the order in which a text names them."""
+
+    def __init__(self, people: list[tuple[int, str]]):
+        self.places = defaultdict(list)
+        for start, who in people:
+            for name in {who[2:], *who[2:].split(" ")}:
+                self.places[name].append((start, who))
+                self.places[who[:2] + name].append((start, who))
+
+    def nearest(self, name: str, at: int) -> str | None:
+        """Of the people that ``name`` fits, the one named last before ``at``, or else first after it."""
+        fits = self.places.get(name)
+        return fits and fits[max(0, bisect.bisect_right(fits, at, key=lambda x: x[0]) - 1)][1]
 
 
 def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and identity of each entity. Spellings and partial names of one entity share the identity."""
     text = text or ""
     found = list(_patterned(text))
-    full = [(start, who) for start, _, kind, who in found if kind == "name" and " " in who]
-    found = [(s, e, kind, kind == "name" and " " not in who and _nearest(full, who[2:], s, who[:2]) or who) for s, e, kind, who in found]
+    full = _People([(start, who) for start, _, kind, who in found if kind == "name" and " " in who])
+    found = [(s, e, kind, kind == "name" and " " not in who and full.nearest(who, s) or who) for s, e, kind, who in found]
     people = [(start, who) for start, _, kind, who in found if kind == "name"]
     if people:
         names = {who[2:] for _, who in people}
         names |= {part for name in names for part in name.split(" ") if len(part) > 1}
         mention = re.compile(rf"(?<![\w-])(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?![\w-])", re.IGNORECASE)
+        known = _People(people)
         taken = {at for start, end, *_ in found for at in range(start, end)}
         for other in mention.finditer(text):
-            if other[0][0].isupper() and taken.isdisjoint(range(*other.span())) and (who := _nearest(people, other[0].lower(), other.start())):
+            if other[0][0].isupper() and taken.isdisjoint(range(*other.span())) and (who := known.nearest(other[0].lower(), other.start())):
                 found.append((*other.span(), "name", who))
     yield from sorted(found)
 
@@ -152,6 +200,11 @@ def surrogate(kind: str, identity: str, key: str, attempt: int = 0) -> str:
         other = lambda c: "0123456789"[take(10)] if c.isdigit() else "abcdefghijklmnopqrstuvwxyz"[take(26)] if c.isalpha() else c
         user = "".join(map(other, user[:40])) + ("" if attempt < 4 else str(attempt))
         return f"{user}@{''.join(map(other, host.rpartition('.')[0][:40]))}.example"
+    if kind == "iban":
+        other = lambda c: "0123456789"[take(10)] if c.isdigit() else "ABCDEFGHIJKLMNOPQRSTUVWXYZ"[take(26)]
+        return iban(identity[:4] + "".join(map(other, identity[4:])))
+    if kind == "ssn":
+        return f"{100 + take(566)}{1 + take(99):02d}{1 + take(9999):04d}"
     fixed = 1 if kind == "card" else max(2 if identity[0] == "0" else 1, len(identity) - 10)  # the card's issuer, the country code or the start of an area code
     digits = identity[:fixed] + "".join(str(take(10)) for _ in identity[fixed:])
     if kind == "card" and luhn(identity) == 0:
@@ -161,7 +214,10 @@ def surrogate(kind: str, identity: str, key: str, attempt: int = 0) -> str:
 
 def written(kind: str, identity: str, like: str, replaced: str) -> str:
     """Write a surrogate the way the entity ``replaced`` was written: a part of a name gives the same part."""
-    if kind in ("phone", "card"):
+    if kind == "iban":
+        signs = iter(identity)
+        return re.sub(r"\S", lambda _: next(signs), like)
+    if kind in ("phone", "card", "ssn"):
         digits = iter(identity[-len(re.sub(r"\D", "", like)) :])
         return re.sub(r"\d", lambda _: next(digits), like)
     if kind == "name":
