@@ -11,29 +11,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeyline.llm import decontamination, jobs, packing, secret_scan, simhash, toxicity
+from journeyline.llm.batches import keep_batches_small
 from journeyline.llm.storage import stored
 from journeyline.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the classifier accepts."""
+    """Documents that the classifier accepts. A text without known words, null ones included, scores like the average."""
+    keep_batches_small(spark)
     scored = toxicity.scored(docs, jobs.toxicity_model(spark, docs, data_dir), "_toxicity")
     return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group, and documents without an id."""
-    groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.SHINGLE_BITS)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group: the one with the smallest doc_id, or any if none has an id.
+
+    Repeated rows are near duplicates of each other, and so are all texts
+    without words, null ones included.
+    """
+    keep_batches_small(spark)
+    # Rows are numbered and written first, since ids can be missing or repeated.
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    texts = rows.select(F.col("row").alias("doc_id"), "doc.text")
+    groups = simhash.near_duplicates(texts, jobs.SHINGLE_WORDS, jobs.SHINGLE_BITS).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
+    """Documents without passages of the benchmark; texts that are null or without words have none."""
     return decontamination.decontaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with secrets masked and ``n_chars`` brought up to date."""
+    """All documents, with secrets masked and ``n_chars`` brought up to date; null texts stay null."""
+    keep_batches_small(spark)
     vocabulary = packing.default_vocabulary()
     found = stored(secret_scan.secrets(docs, jobs.secret_model(vocabulary, spark), vocabulary, "source"), "secrets")
     masked = secret_scan.redacted(docs, found)
@@ -41,7 +54,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of the training sequences with their token ids."""
+    """The pieces of the training sequences with their token ids; a null text counts as empty."""
+    keep_batches_small(spark)
     return packing.pack(docs)
 
 
