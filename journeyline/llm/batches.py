@@ -1,4 +1,4 @@
-"""Arrow batches cut by size, since a batch has a number of rows whatever their length."""
+"""Batches of texts by size, since the memory of a Python worker follows the bytes it gets at once."""
 
 from __future__ import annotations
 
@@ -7,6 +7,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+#: Session setting for the most bytes sent to a Python worker at once, and a value that suits long texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Let this session send Python workers at most ``BATCH_BYTES`` at once; a size set as '64m' or the like stays."""
+    size = spark.conf.get(BATCH_SETTING).removesuffix("b")
+    if size.isdigit() and int(size) > BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def slices(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
