@@ -57,6 +57,17 @@ COMMON = {
         "Manuel Matthew Michael Miguel Mohammed Nicholas Patrick Paul Peter Philippe Pierre Richard Robert Ronald Stefan Steven Thomas Timothy William Wolfgang"
     ),
 }
+
+
+def _by_letter(words: list[str]) -> str:
+    """A pattern for any of the words that tries only those with the right first letters."""
+    ends = defaultdict(set)
+    for word in words:
+        ends[word[0]].add(word[1:])
+    deeper = lambda rest: _by_letter(sorted(rest)) if len(rest) > 3 and all(rest) else f"(?:{'|'.join(sorted(rest, reverse=True))})"
+    return f"(?:{'|'.join(first + deeper(rest) for first, rest in sorted(ends.items()))})"
+
+
 GENDERS = {name: g for g, names in COMMON.items() for name in names.split()} | {name: g for (_, g), names in GIVEN.items() for name in names}
 _GIVEN = "|".join(sorted(GENDERS, key=len, reverse=True))
 _TITLE = "|".join(sorted((t for titles in TITLES.values() for t in titles), key=len, reverse=True))
@@ -77,7 +88,8 @@ ENTITY = re.compile(
     rf"|(?<![\w-])(?P<person>(?:{_GIVEN}) {_NAME})"
 )
 #: What has none of these characters or words can hold no entity.
-HINT = rf"[0-9@]|{_TITLE}|{_GIVEN}"
+_CALLED = [*_TITLE.split("|"), *GENDERS]
+HINT = rf"[0-9@]|(?<![a-z])(?=[{''.join(sorted({word[0] for word in _CALLED}))}]){_by_letter(_CALLED)}"
 
 
 def _script(text: str) -> str:
