@@ -301,6 +301,20 @@ def unattributable_revenue(orders: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def utm_spellings(pixel: DataFrame, by_source: DataFrame) -> DataFrame:
+    """Every campaign tag as written, with the number of spellings that differ only in case and outer white space.
+
+    Columns: utm_source, tag, spellings, events, attributed_revenue.
+    """
+    tag = F.lower(F.btrim(F.col("utm_source"), F.lit("\t\n\x0b\x0c\r ")))
+    written = pixel.filter(F.col("utm_source").isNotNull()).groupBy("utm_source").agg(F.count(F.lit(1)).alias("events"))
+    written = written.withColumn("tag", tag)
+    spellings = written.groupBy("tag").agg(F.count(F.lit(1)).alias("spellings"))
+    revenue = by_source.select(F.col("source").alias("utm_source"), "attributed_revenue")
+    found = written.join(spellings, "tag").join(revenue, "utm_source", "left")
+    return found.select("utm_source", "tag", "spellings", "events", "attributed_revenue")
+
+
 def direct_traffic_share(by_source: DataFrame, direct: str = "direct") -> DataFrame:
     """Direct revenue as a share of all attributed revenue and against the largest other source."""
     rev = F.col("attributed_revenue").cast("decimal(38,2)")

@@ -66,6 +66,11 @@ def attribution_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return attr.attribution_by_store(credits(spark, data_dir), stores)
 
 
+def utm_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign tags that are spelled in several ways, with the traffic and revenue of each spelling."""
+    return attr.utm_spellings(pixel(spark, data_dir), by_source(spark, data_dir))
+
+
 def removal_effect_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue credited by the sales that would be lost without each source."""
     return removal.removal_effect_attribution(visits(pixel(spark, data_dir), own_domain(spark)))

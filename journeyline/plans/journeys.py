@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from journeyline.operators import events as ev
+from journeyline.operators import identities
 from journeyline.operators import journeys as jo
 from journeyline.operators import visits as vi
 from journeyline.plans.common import journeys, own_domain, pixel
@@ -108,6 +109,11 @@ def approx_visitors_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.approx_visitors_by_month(pixel(spark, data_dir))
 
 
+def visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitor behind every event."""
+    return identities.visitor_identities(pixel(spark, data_dir))
+
+
 def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visits of each source reach a product, the cart and a purchase."""
     return vi.visit_funnel(vi.visits(pixel(spark, data_dir), own_domain(spark)))

@@ -640,6 +640,14 @@ SELECT * FROM pixel_events
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
 """
 
+UTM_SPELLINGS = _with(JOURNEYS) + """,
+written AS (
+  SELECT utm_source, lower(trim(utm_source, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ')) AS tag, count(*) AS events
+  FROM pixel_events WHERE utm_source IS NOT NULL GROUP BY utm_source
+)
+SELECT utm_source, tag, count(*) OVER (PARTITION BY tag) AS spellings, events, attributed_revenue
+FROM written LEFT JOIN by_source ON source = utm_source"""
+
 VISIT_FUNNEL = f"""WITH once AS (
   SELECT DISTINCT ON (event_id) *, {SOURCE} AS source
   FROM pixel_events WHERE ip IS NOT NULL AND timestamp_ms IS NOT NULL
@@ -714,6 +722,7 @@ BY_NAME = {
     "attribution_report": ATTRIBUTION_REPORT,
     "attribution_by_store": ATTRIBUTION_BY_STORE,
     "visit_funnel": VISIT_FUNNEL,
+    "utm_spellings": UTM_SPELLINGS,
     "attribution_report_plain": ATTRIBUTION_REPORT_PLAIN,
     "attribution_totals": ATTRIBUTION_TOTALS,
     "report_value_lookup": REPORT_VALUE_LOOKUP,
