@@ -301,6 +301,23 @@ def unattributable_revenue(orders: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def shapley_attribution(sessions: DataFrame) -> DataFrame:
+    """Revenue credited to each source by its Shapley value: orders, attributed_revenue.
+
+    A set of sources is worth the revenue of the orders that need no other
+    source. The Shapley value is what a source adds to this worth, averaged over
+    all orders in which the sources could join the set. An order adds its value
+    when the last of its sources joins, and each of them is last equally often.
+    So no set has to be looked at: every order is split evenly among its distinct
+    sources. NULL is a source of its own, and all revenue is credited.
+    """
+    pairs = sessions.select("order_id", F.col("session_source").alias("source"), "order_total").distinct()
+    part = to_money("order_total") / F.count(F.lit(1)).over(_per_order())
+    return pairs.select("source", part.alias("part")).groupBy("source").agg(
+        F.count(F.lit(1)).alias("orders"), half_up(F.coalesce(F.sum("part"), F.lit(0))).alias("attributed_revenue")
+    )
+
+
 def utm_spellings(pixel: DataFrame, by_source: DataFrame) -> DataFrame:
     """Every campaign tag as written, with the number of spellings that differ only in case and outer white space.
 

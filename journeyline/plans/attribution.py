@@ -71,6 +71,11 @@ def utm_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return attr.utm_spellings(pixel(spark, data_dir), by_source(spark, data_dir))
 
 
+def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue credited to each source by its Shapley value."""
+    return attr.shapley_attribution(journeys(spark, data_dir).sessions)
+
+
 def removal_effect_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue credited by the sales that would be lost without each source."""
     return removal.removal_effect_attribution(visits(pixel(spark, data_dir), own_domain(spark)))

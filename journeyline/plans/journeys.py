@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from journeyline.operators import audience
 from journeyline.operators import events as ev
 from journeyline.operators import identities
 from journeyline.operators import journeys as jo
@@ -114,6 +115,12 @@ def visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.visitor_identities(pixel(spark, data_dir))
 
 
+def active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and four-weekly visitors of each store, from summaries stored as ``daily_visitors``."""
+    daily = TableStore.for_data(spark, data_dir).write("daily_visitors", audience.daily_visitors(pixel(spark, data_dir)))
+    return audience.active_visitors(daily)
+
+
 def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visits of each source reach a product, the cart and a purchase."""
     return vi.visit_funnel(vi.visits(pixel(spark, data_dir), own_domain(spark)))

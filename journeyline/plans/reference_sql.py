@@ -648,6 +648,14 @@ written AS (
 SELECT utm_source, tag, count(*) OVER (PARTITION BY tag) AS spellings, events, attributed_revenue
 FROM written LEFT JOIN by_source ON source = utm_source"""
 
+SHAPLEY_ATTRIBUTION = _with(JOURNEYS) + """,
+parts AS (
+  SELECT DISTINCT order_id, session_source AS source, order_total, sources FROM sessions JOIN (
+    SELECT order_id, count(DISTINCT coalesce('=' || session_source, '')) AS sources FROM sessions GROUP BY order_id) USING (order_id)
+)
+SELECT source, count(*) AS orders, round(coalesce(sum(order_total / sources), 0)::DECIMAL(38,8), 2)::DOUBLE AS attributed_revenue
+FROM parts GROUP BY source"""
+
 VISIT_FUNNEL = f"""WITH once AS (
   SELECT DISTINCT ON (event_id) *, {SOURCE} AS source
   FROM pixel_events WHERE ip IS NOT NULL AND timestamp_ms IS NOT NULL
@@ -722,6 +730,7 @@ BY_NAME = {
     "attribution_report": ATTRIBUTION_REPORT,
     "attribution_by_store": ATTRIBUTION_BY_STORE,
     "visit_funnel": VISIT_FUNNEL,
+    "shapley_attribution": SHAPLEY_ATTRIBUTION,
     "utm_spellings": UTM_SPELLINGS,
     "attribution_report_plain": ATTRIBUTION_REPORT_PLAIN,
     "attribution_totals": ATTRIBUTION_TOTALS,

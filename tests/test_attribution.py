@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 
 from journeyline.operators import attribution as attr
@@ -132,3 +134,15 @@ def test_report_of_each_store(spark):
         (None, "a", 0.5, 0.5),
         (None, "b", 0.5, 0.5),
     ]
+
+
+def test_shapley_values_equal_enumeration(spark):
+    orders = [(["a", "b"], 60.0), (["a"], 10.0), (["b", None, "b"], 20.0), (["a", "b", "c", None], 100.0), (["c"], None)]
+    sources = ["a", "b", "c", None]
+    worth = lambda have: sum(total or 0 for used, total in orders if set(used) <= set(have))
+    joining = list(itertools.permutations(sources))
+    expected = {s: sum(worth(p[: p.index(s) + 1]) - worth(p[: p.index(s)]) for p in joining) / len(joining) for s in sources}
+    rows = [(n, i, s, total, "2023-02") for n, (used, total) in enumerate(orders) for i, s in enumerate(used, 1)]
+    found = attr.shapley_attribution(spark.createDataFrame(rows, SESSIONS)).collect()
+    assert {r.source: r.attributed_revenue for r in found} == pytest.approx(expected, abs=0.005)
+    assert sum(expected.values()) == pytest.approx(190.0)
