@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeyline.functions import half_up, ratio, share, to_money
+from journeyline.functions.urls import DIRECT
 from journeyline.operators.numbering import numbered
 from journeyline.sources.scratch import stored
 
@@ -332,6 +333,49 @@ def utm_spellings(pixel: DataFrame, by_source: DataFrame) -> DataFrame:
     return found.select("utm_source", "tag", "spellings", "events", "attributed_revenue")
 
 
+def direct_traffic_causes(sessions: DataFrame, pixel: DataFrame, own_domain: str) -> DataFrame:
+    """Why sessions count as direct traffic, and the revenue credited to them.
+
+    The session's first event tells the cause: a tag that says so, no referrer,
+    a page of the shop itself, or another site whose address merely contains the
+    shop's. ``after_other_source`` counts sessions that follow one of another
+    source in the same journey. Columns: cause, sessions, orders,
+    after_other_source, attributed_revenue.
+    """
+    sessions = stored(sessions, "sessions")
+    earlier = _per_order().orderBy("session_number").rowsBetween(Window.unboundedPreceding, -1)
+    other = F.coalesce(F.col("session_source") != DIRECT, F.lit(True))
+    follows = F.coalesce(F.bool_or(other).over(earlier), F.lit(False))
+    credits = normalize_weights(u_shaped_weights(sessions)).select("order_id", "session_number", "normalized_weight")
+    started = sessions.select(
+        "order_id",
+        "session_number",
+        "ip",
+        F.unix_millis("session_start").alias("timestamp_ms"),
+        "session_source",
+        "order_total",
+        follows.alias("follows"),
+    )
+    started = started.filter(F.col("session_source") == DIRECT).join(credits, ["order_id", "session_number"])
+    entries = pixel.join(started.select("ip", "timestamp_ms").distinct(), ["ip", "timestamp_ms"], "left_semi")
+    entries = entries.groupBy("ip", "timestamp_ms").agg(F.min_by(F.struct("utm_source", "page_referrer"), "event_id").alias("entry"))
+    referrer = F.col("entry.page_referrer")
+    host = F.regexp_extract(referrer, "^https?://([^/:?#]*)", 1)
+    cause = (
+        F.when(F.col("entry.utm_source").isNotNull(), "tagged direct")
+        .when(referrer.isNull() | (referrer == ""), "no referrer")
+        .when((host == own_domain) | host.endswith(f".{own_domain}"), "own site")
+        .otherwise("other site")
+    )
+    found = started.join(entries, ["ip", "timestamp_ms"])
+    return found.groupBy(cause.alias("cause")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_if("follows").alias("after_other_source"),
+        F.sum(credit(found)).cast("double").alias("attributed_revenue"),
+    )
+
+
 def direct_traffic_share(by_source: DataFrame, direct: str = "direct") -> DataFrame:
     """Direct revenue as a share of all attributed revenue and against the largest other source."""
     rev = F.col("attributed_revenue").cast("decimal(38,2)")

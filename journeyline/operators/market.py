@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from journeyline.functions import ratio
 from journeyline.operators.campaigns import ARR, COMPANIES, PIPELINE
+from journeyline.operators.numbering import numbered
 
 # GMV tiers: (label, low inclusive, high exclusive); the last high is inclusive.
 GMV_TIERS = [
@@ -59,6 +60,23 @@ def market_tiers(merchants: DataFrame, tiers=GMV_TIERS) -> DataFrame:
     )
 
 
+def outreach_plan(merchants: DataFrame, wave_size: int = 15_000, tiers=GMV_TIERS) -> DataFrame:
+    """Every shop of the addressable market once, largest first, in waves of ``wave_size``.
+
+    Listings are of one shop if their domains differ only in case and outer
+    white space. A shop's GMV, country and category are each its newest known
+    value. Columns: store_domain, listings, gmv, country, category,
+    gmv_category, position, wave.
+    """
+    domain = F.lower(F.btrim(F.col("store_domain"), F.lit("\t\n\x0b\x0c\r ")))
+    newest = lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), F.struct("observed_at", "merchant_id"))).alias(c)
+    shops = merchants.withColumn("store_domain", domain).filter(F.col("store_domain") != "").groupBy("store_domain")
+    shops = shops.agg(F.count(F.lit(1)).alias("listings"), *map(newest, ["gmv", "country", "category"]))
+    shops = shops.withColumn("gmv_category", _tier(F.col("gmv"), tiers)).filter(F.col("gmv_category").isNotNull())
+    placed = numbered(shops, [], [F.col("gmv").desc(), F.col("store_domain").asc()], "position")
+    return placed.withColumn("wave", F.ceil(F.col("position") / wave_size))
+
+
 def opportunity_sizing(
     merchants: DataFrame,
     campaigns: DataFrame,

@@ -14,7 +14,7 @@ map-side, so an order with very many rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeyline.functions import (
@@ -211,6 +211,40 @@ def order_duplicate_profile(pixel: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchases(pixel: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: how many buyers come back, and what they have spent by then.
+
+    A buyer is an address. Orders whose first row by processed time lacks the
+    address or the time are left out. ``buyers`` is the size of the cohort, and
+    ``revenue_per_buyer`` counts all revenue up to the month. Each buyer is one
+    row a month before rows of different months meet, so a busy address stays small.
+    """
+    first = first_row_per_order(conversion_rows(pixel), "processed_at", ["ip", "processed_at", "order_total"])
+    date = utc_date("processed_at")
+    months = first.filter("ip is not null and processed_at is not null").groupBy(
+        "ip", (F.year(date) * 12 + F.month(date) - 1).alias("month")
+    )
+    months = months.agg(F.count(F.lit(1)).alias("orders"), F.sum(to_money("order_total")).alias("revenue"))
+    started = F.min("month").over(Window.partitionBy("ip"))
+    cohorts = months.withColumn("started", started).groupBy("started", (F.col("month") - F.col("started")).alias("months_later"))
+    found = cohorts.agg(
+        F.count(F.lit(1)).alias("active_buyers"),
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+    )
+    so_far = Window.partitionBy("started").orderBy("months_later")
+    buyers = F.first("active_buyers").over(so_far)
+    return found.select(
+        F.format_string("%04d-%02d", F.floor(F.col("started") / 12), F.col("started") % 12 + 1).alias("cohort_month"),
+        "months_later",
+        buyers.alias("buyers"),
+        "active_buyers",
+        "orders",
+        F.col("revenue").cast("double").alias("revenue"),
+        (F.sum("revenue").over(so_far).cast("double") / buyers).alias("revenue_per_buyer"),
+    )
+
+
 def approx_order_value_quantiles(pixel: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile order value per store.
 

@@ -12,7 +12,7 @@ always busy has one row for each half hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeyline.functions import half_up, to_money, traffic_source
@@ -29,6 +29,19 @@ def visit_orders(pixel: DataFrame) -> DataFrame:
     return first_row_per_order(placed, "timestamp_ms", ["ip", "timestamp_ms", "order_total"])
 
 
+def half_hour() -> Column:
+    """The slice of time of an event, as wide as the longest pause inside a visit."""
+    return F.floor(F.col("timestamp_ms") / F.lit(NEW_SESSION_GAP_MS)).alias("slice")
+
+
+def with_visit_numbers(slices: DataFrame) -> DataFrame:
+    """Add ``visit_number`` to rows of one address and slice with their first ``entry`` and last ``end_ms``."""
+    by_ip = Window.partitionBy("ip").orderBy("slice")
+    pause = F.col("entry.timestamp_ms") - F.lag("end_ms").over(by_ip)
+    slices = slices.withColumn("opens", F.when(pause < NEW_SESSION_GAP_MS, 0).otherwise(1))
+    return slices.withColumn("visit_number", F.sum("opens").over(by_ip))
+
+
 def visits(pixel: DataFrame, own_domain: str) -> DataFrame:
     """One row per visit, numbered from 1 for each address.
 
@@ -40,7 +53,7 @@ def visits(pixel: DataFrame, own_domain: str) -> DataFrame:
     Columns: ip, visit_number, source, start_ms, end_ms, saw_product, saw_cart,
     orders, revenue.
     """
-    number = F.floor(F.col("timestamp_ms") / F.lit(NEW_SESSION_GAP_MS)).alias("slice")
+    number = half_hour()
     source = traffic_source("utm_source", "page_referrer", own_domain).alias("source")
     events = pixel.filter("ip is not null and timestamp_ms is not null").select(
         "ip",
@@ -58,11 +71,7 @@ def visits(pixel: DataFrame, own_domain: str) -> DataFrame:
         F.count("order").alias("orders"),
         F.sum("revenue").alias("revenue"),
     )
-    by_ip = Window.partitionBy("ip").orderBy("slice")
-    pause = F.col("entry.timestamp_ms") - F.lag("end_ms").over(by_ip)
-    slices = slices.withColumn("opens", F.when(pause < NEW_SESSION_GAP_MS, 0).otherwise(1))
-    slices = slices.withColumn("visit_number", F.sum("opens").over(by_ip))
-    found = slices.groupBy("ip", "visit_number").agg(
+    found = with_visit_numbers(slices).groupBy("ip", "visit_number").agg(
         F.min("entry").alias("entry"),
         F.max("end_ms").alias("end_ms"),
         F.coalesce(F.bool_or("saw_product"), F.lit(False)).alias("saw_product"),

@@ -71,6 +71,11 @@ def utm_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return attr.utm_spellings(pixel(spark, data_dir), by_source(spark, data_dir))
 
 
+def direct_traffic_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why traffic counts as direct, and the revenue that is credited to it."""
+    return attr.direct_traffic_causes(journeys(spark, data_dir).sessions, pixel(spark, data_dir), own_domain(spark))
+
+
 def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue credited to each source by its Shapley value."""
     return attr.shapley_attribution(journeys(spark, data_dir).sessions)

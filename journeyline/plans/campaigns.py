@@ -65,6 +65,11 @@ def market_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.market_tiers(merchants(spark, data_dir))
 
 
+def outreach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shop of the addressable market in the order and wave in which to write to it."""
+    return mk.outreach_plan(merchants(spark, data_dir))
+
+
 def opportunity_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.opportunity_sizing(merchants(spark, data_dir), campaigns(spark, data_dir))
 

@@ -8,6 +8,7 @@ from journeyline.operators import audience
 from journeyline.operators import events as ev
 from journeyline.operators import identities
 from journeyline.operators import journeys as jo
+from journeyline.operators import patterns
 from journeyline.operators import visits as vi
 from journeyline.plans.common import journeys, own_domain, pixel
 from journeyline.sources.store import TableStore
@@ -93,6 +94,11 @@ def session_source_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jo.session_source_transitions(journeys(spark, data_dir).sessions)
 
 
+def journey_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of traffic sources that recur on the way to a purchase."""
+    return patterns.journey_patterns(journeys(spark, data_dir).sessions)
+
+
 def shared_ip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     j = journeys(spark, data_dir)
     return jo.shared_ip_audit(pixel(spark, data_dir), j.orders, j.sessions)

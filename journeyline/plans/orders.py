@@ -41,6 +41,11 @@ def order_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return od.order_duplicate_profile(pixel(spark, data_dir))
 
 
+def repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers come back, by month of first purchase."""
+    return od.repeat_purchases(pixel(spark, data_dir))
+
+
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return od.approx_order_value_quantiles(pixel(spark, data_dir))
 

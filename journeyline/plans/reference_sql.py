@@ -686,6 +686,58 @@ SELECT source, count(*) AS visits, count(*) FILTER (WHERE product) AS product_vi
 FROM visits LEFT JOIN placed USING (ip, visit)
 GROUP BY source"""
 
+DIRECT_TRAFFIC_CAUSES = _with(JOURNEYS) + """,
+entries AS (
+  SELECT DISTINCT ON (order_id, session_number) order_id, session_number, utm_source, page_referrer AS referrer
+  FROM numbered JOIN (SELECT DISTINCT event_id, utm_source, page_referrer FROM pixel_events) USING (event_id)
+  ORDER BY order_id, session_number, ts, event_id
+),
+later AS (
+  SELECT *, coalesce(bool_or(session_source IS DISTINCT FROM 'direct') OVER (
+      PARTITION BY order_id ORDER BY session_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS follows
+  FROM credits
+)
+SELECT CASE WHEN utm_source IS NOT NULL THEN 'tagged direct' WHEN coalesce(referrer, '') = '' THEN 'no referrer'
+            WHEN regexp_matches(referrer, '^https?://([^/:?#]*[.])?larkfield[.]example([/:?#]|$)') THEN 'own site'
+            ELSE 'other site' END AS cause,
+       count(*) AS sessions, count(DISTINCT order_id) AS orders, count(*) FILTER (WHERE follows) AS after_other_source,
+       sum((normalized_weight * order_total)::DECIMAL(38,10))::DOUBLE AS attributed_revenue
+FROM later JOIN entries USING (order_id, session_number)
+WHERE session_source = 'direct' GROUP BY cause"""
+
+REPEAT_PURCHASES = _with(CONVERSIONS) + """,
+firsts AS (SELECT DISTINCT ON (order_id) * FROM conv ORDER BY order_id, processed_at NULLS FIRST, event_id),
+bought AS (
+  SELECT ip, order_total, date_trunc('month', processed_at) AS month,
+         min(date_trunc('month', processed_at)) OVER (PARTITION BY ip) AS started
+  FROM firsts WHERE ip IS NOT NULL AND processed_at IS NOT NULL
+),
+monthly AS (
+  SELECT started, date_diff('month', started, month)::INTEGER AS months_later, count(DISTINCT ip) AS active_buyers,
+         count(*) AS orders, coalesce(sum(order_total::DECIMAL(38,10)), 0) AS revenue
+  FROM bought GROUP BY ALL
+),
+cohorts AS (SELECT started, count(DISTINCT ip) AS buyers FROM bought GROUP BY started)
+SELECT strftime(started, '%Y-%m') AS cohort_month, months_later,
+       buyers, active_buyers, orders,
+       revenue::DOUBLE AS revenue,
+       sum(revenue) OVER (PARTITION BY started ORDER BY months_later)::DOUBLE / buyers AS revenue_per_buyer
+FROM monthly JOIN cohorts USING (started)"""
+
+OUTREACH_PLAN = f"""WITH listed AS (
+  SELECT *, lower(trim(store_domain, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ')) AS domain FROM merchants
+),
+shops AS (
+  SELECT domain AS store_domain, count(*) AS listings,
+         first(gmv ORDER BY observed_at DESC, merchant_id DESC) FILTER (WHERE gmv IS NOT NULL) AS gmv,
+         first(country ORDER BY observed_at DESC, merchant_id DESC) FILTER (WHERE country IS NOT NULL) AS country,
+         first(category ORDER BY observed_at DESC, merchant_id DESC) FILTER (WHERE category IS NOT NULL) AS category
+  FROM listed WHERE domain != '' GROUP BY domain
+)
+SELECT *, {_TIER} AS gmv_category, row_number() OVER (ORDER BY gmv DESC, store_domain) AS position,
+       (position - 1) // 15000 + 1 AS wave
+FROM shops WHERE gmv BETWEEN 1000000 AND 500000000"""
+
 BY_NAME = {
     "scan_pixel": SCAN_PIXEL,
     "scan_tenants": SCAN_TENANTS,
@@ -732,6 +784,9 @@ BY_NAME = {
     "visit_funnel": VISIT_FUNNEL,
     "shapley_attribution": SHAPLEY_ATTRIBUTION,
     "utm_spellings": UTM_SPELLINGS,
+    "direct_traffic_causes": DIRECT_TRAFFIC_CAUSES,
+    "repeat_purchases": REPEAT_PURCHASES,
+    "outreach_plan": OUTREACH_PLAN,
     "attribution_report_plain": ATTRIBUTION_REPORT_PLAIN,
     "attribution_totals": ATTRIBUTION_TOTALS,
     "report_value_lookup": REPORT_VALUE_LOOKUP,

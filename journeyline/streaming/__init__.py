@@ -4,5 +4,6 @@
 - ``orders``: keep the order list and the monthly report current as events stream.
 - ``merge``: merge event deliveries day by day into a table keyed by event id.
 - ``attribution``: keep the top-sources attribution report current, late touches included.
-- ``changelog``: the keyed, merge-on-read table the order jobs write to.
+- ``visits``: keep all visits current, late events included.
+- ``batches``: rows partitioned by micro-batch, which the jobs above write.
 """

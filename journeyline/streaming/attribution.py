@@ -2,7 +2,7 @@
 
 An order's U-shaped credits depend only on its own conversion rows and on the
 events of its IP in its 30-day lookback. So each micro-batch recomputes the
-credits of just the orders it can change, and replaces them in a change log
+credits of just the orders it can change, and replaces them in a table
 keyed by ``order_id``:
 
 - orders with conversion rows in the batch (their chosen row may change; the
@@ -34,9 +34,9 @@ from journeyline.operators import attribution as attr
 from journeyline.operators import journeys as jo
 from journeyline.operators import orders as od
 from journeyline.session import join_path
-from journeyline.streaming.changelog import KeyedChangelog
+from journeyline.streaming.batches import BatchTable
 from journeyline.streaming.ingest import EVENT_TABLE_SCHEMA, with_event_date
-from journeyline.streaming.orders import DEFAULT_COMPACT_EVERY, UNIQUE_ORDER_SCHEMA
+from journeyline.streaming.orders import UNIQUE_ORDER_SCHEMA
 
 MS_PER_DAY = 86_400_000
 
@@ -62,10 +62,10 @@ class AttributionState:
     """The stored events, order list and per-order credits under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.events = KeyedChangelog(spark, join_path(root, "events"), [], EVENT_TABLE_SCHEMA)
-        self.conversions = KeyedChangelog(spark, join_path(root, "conversions"), [], EVENT_TABLE_SCHEMA)
-        self.orders = KeyedChangelog(spark, join_path(root, "orders"), ["order_id"], UNIQUE_ORDER_SCHEMA)
-        self.credits = KeyedChangelog(spark, join_path(root, "credits"), ["order_id"], CREDIT_SCHEMA)
+        self.events = BatchTable(spark, join_path(root, "events"), [], EVENT_TABLE_SCHEMA)
+        self.conversions = BatchTable(spark, join_path(root, "conversions"), [], EVENT_TABLE_SCHEMA)
+        self.orders = BatchTable(spark, join_path(root, "orders"), ["order_id"], UNIQUE_ORDER_SCHEMA)
+        self.credits = BatchTable(spark, join_path(root, "credits"), ["order_id"], CREDIT_SCHEMA)
 
 
 def _order_credits(orders: DataFrame, events: DataFrame, own_domain: str, lookback_days: int) -> DataFrame:
@@ -138,16 +138,12 @@ def start_attribution_report(
     own_domain: str,
     since: str = od.DEFAULT_SINCE,
     processing_time: str | None = None,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the per-order credits behind the attribution report current under ``root``."""
     state = AttributionState(events.sparkSession, root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_events(state, batch_id, batch, own_domain, since)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            state.orders.compact(batch_id)
-            state.credits.compact(batch_id)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

@@ -9,7 +9,7 @@ state, because a duplicate may arrive however late: the state holds one row
 per order, and on a cluster the RocksDB state store provider keeps it off
 the JVM heap (``spark.sql.streaming.stateStore.providerClass``).
 
-- ``start_unique_orders`` writes the emitted rows to a ``KeyedChangelog``
+- ``start_unique_orders`` writes the emitted rows to a ``BatchTable``
   keyed by ``order_id``; read it with ``unique_orders_table``.
 - ``start_monthly_orders`` also keeps the monthly report current. For the
   orders a batch touched it looks up their previous rows, and applies
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from journeyline.functions import half_up, month_label_long, to_money
 from journeyline.operators import orders as od
 from journeyline.session import join_path
-from journeyline.streaming.changelog import KeyedChangelog
+from journeyline.streaming.batches import BatchTable
 
 UNIQUE_ORDER_SCHEMA = T.StructType(
     [
@@ -61,23 +61,16 @@ MONTHLY_STATE_SCHEMA = T.StructType(
     ]
 )
 
-# Fold the change log into a base folder after this many micro-batches.
-DEFAULT_COMPACT_EVERY = 50
 
-
-def _start(rows: DataFrame, on_batch, checkpoint_path: str, processing_time: str | None) -> StreamingQuery:
+def start_updates(rows: DataFrame, on_batch, checkpoint_path: str, processing_time: str | None) -> StreamingQuery:
+    """Hand the changed rows of every micro-batch to ``on_batch``; without ``processing_time``, stop when all is read."""
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _maybe_compact(log: KeyedChangelog, batch_id: int, every: int) -> None:
-    if every and batch_id > 0 and batch_id % every == 0:
-        log.compact(batch_id)
-
-
-def unique_orders_log(spark: SparkSession, root: str) -> KeyedChangelog:
-    return KeyedChangelog(spark, join_path(root, "orders"), ["order_id"], UNIQUE_ORDER_SCHEMA)
+def unique_orders_batches(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, join_path(root, "orders"), ["order_id"], UNIQUE_ORDER_SCHEMA)
 
 
 def start_unique_orders(
@@ -86,30 +79,25 @@ def start_unique_orders(
     checkpoint_path: str,
     since: str = od.DEFAULT_SINCE,
     processing_time: str | None = None,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the journey order list (``unique_orders``) current under ``root``."""
-    log = unique_orders_log(events.sparkSession, root)
-
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        log.write_batch(batch_id, changed)
-        _maybe_compact(log, batch_id, compact_every)
-
-    return _start(od.unique_orders(events, since), on_batch, checkpoint_path, processing_time)
+    table = unique_orders_batches(events.sparkSession, root)
+    on_batch = lambda changed, batch_id: table.write_batch(batch_id, changed)
+    return start_updates(od.unique_orders(events, since), on_batch, checkpoint_path, processing_time)
 
 
 def unique_orders_table(spark: SparkSession, root: str) -> DataFrame:
     """The current order list: one row per order, columns as ``unique_orders``."""
-    current = unique_orders_log(spark, root).current()
+    current = unique_orders_batches(spark, root).current()
     return current.select(*[f.name for f in UNIQUE_ORDER_SCHEMA.fields])
 
 
-def first_rows_log(spark: SparkSession, root: str) -> KeyedChangelog:
-    return KeyedChangelog(spark, join_path(root, "first_rows"), ["order_id"], FIRST_ROW_SCHEMA)
+def first_rows_batches(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, join_path(root, "first_rows"), ["order_id"], FIRST_ROW_SCHEMA)
 
 
-def monthly_log(spark: SparkSession, root: str) -> KeyedChangelog:
-    return KeyedChangelog(spark, join_path(root, "monthly"), ["store", "month"], MONTHLY_STATE_SCHEMA)
+def monthly_batches(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, join_path(root, "monthly"), ["store", "month"], MONTHLY_STATE_SCHEMA)
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
@@ -125,8 +113,8 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
 
 def apply_order_changes(spark: SparkSession, root: str, batch_id: int, changed: DataFrame) -> None:
     """Record the new first rows of ``changed`` orders and move their monthly contributions."""
-    orders = first_rows_log(spark, root)
-    monthly = monthly_log(spark, root)
+    orders = first_rows_batches(spark, root)
+    monthly = monthly_batches(spark, root)
     new = changed.select(
         "order_id", "store", F.trunc("order_date", "month").alias("month"), "order_total"
     ).persist()
@@ -158,22 +146,15 @@ def start_monthly_orders(
     root: str,
     checkpoint_path: str,
     processing_time: str | None = None,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the monthly orders report current under ``root``."""
-    spark = events.sparkSession
-
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        apply_order_changes(spark, root, batch_id, changed)
-        _maybe_compact(first_rows_log(spark, root), batch_id, compact_every)
-        _maybe_compact(monthly_log(spark, root), batch_id, compact_every)
-
-    return _start(od.first_order_rows(events), on_batch, checkpoint_path, processing_time)
+    on_batch = lambda changed, batch_id: apply_order_changes(events.sparkSession, root, batch_id, changed)
+    return start_updates(od.first_order_rows(events), on_batch, checkpoint_path, processing_time)
 
 
 def monthly_orders_table(spark: SparkSession, root: str) -> DataFrame:
     """The current monthly report, as ``monthly_orders_report`` lays it out."""
-    state = monthly_log(spark, root).current().filter(F.col("order_count") > 0)
+    state = monthly_batches(spark, root).current().filter(F.col("order_count") > 0)
     revenue = F.when(F.col("totals_count") > 0, F.col("revenue"))
     return state.orderBy(F.col("store").asc_nulls_first(), F.col("month").asc_nulls_first()).select(
         "store",

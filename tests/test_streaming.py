@@ -9,14 +9,16 @@ restarts are checked by delivering more files after a finished run.
 from __future__ import annotations
 
 import os
+import random
 
-from events import BASE_MS, DAY_MS, event, frame, order, ts
+from events import BASE_MS, DAY_MS, OWN, event, frame, order, ts
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from journeyline.operators import orders as od
-from journeyline.streaming import ingest, merge, orders
-from journeyline.streaming.changelog import KeyedChangelog
+from journeyline.streaming import ingest, merge, orders, visits
+from journeyline.streaming.batches import BatchTable
 
 
 def _deliver(spark, landing: str, k: int, rows: list[dict]) -> None:
@@ -98,7 +100,7 @@ def test_stream_monthly_orders_moves_an_order_to_its_new_first_month(spark, scra
     landing, root, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "root", "ckpt"))
     for k, rows in enumerate(DELIVERIES):
         _deliver(spark, landing, k, rows)
-    _run(orders.start_monthly_orders(ingest.read_event_stream(spark, landing + "/c*", 1), root, ckpt, compact_every=2))
+    _run(orders.start_monthly_orders(ingest.read_event_stream(spark, landing + "/c*", 1), root, ckpt))
     got = orders.monthly_orders_table(spark, root)
     want = od.monthly_orders_report(_all_rows(spark))
     assert got.columns == want.columns
@@ -109,19 +111,52 @@ def test_stream_monthly_orders_moves_an_order_to_its_new_first_month(spark, scra
     assert sum(months.values()) == 3
 
 
-def test_changelog_ignores_a_replayed_batch_and_compacts(spark, scratch_dir):
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
-    log = KeyedChangelog(spark, os.path.join(scratch_dir, "log"), ["k"], schema)
-    log.write_batch(0, spark.createDataFrame([(1, "a"), (2, "b")], schema))
-    log.write_batch(1, spark.createDataFrame([(1, "c")], schema))
-    log.write_batch(1, spark.createDataFrame([(1, "d")], schema))
-    assert _sorted(log.current(), "k", "v") == [(1, "d"), (2, "b")]
-    assert _sorted(log.current(before=1), "k", "v") == [(1, "a"), (2, "b")]
-    log.compact(1)
-    log.write_batch(2, spark.createDataFrame([(3, "e")], schema))
-    assert _sorted(log.current(), "k", "v") == [(1, "d"), (2, "b"), (3, "e")]
+def test_batches_replace_keys_replay_and_carry_over(spark, scratch_dir):
+    table = BatchTable(spark, os.path.join(scratch_dir, "rows"), ["k"], T.StructType().add("k", "long").add("v", "string"), carry_every=2)
+    rows = lambda *found: spark.createDataFrame(found, table.schema)
+    assert table.current().collect() == []
+    table.write_batch(0, rows((1, "a"), (2, "b"), (None, "n")))
+    table.write_batch(1, rows((1, "c")))
+    table.write_batch(1, rows((1, "d")))  # the same batch once more
+    assert set(map(tuple, table.current().collect())) == {(1, "d"), (2, "b"), (None, "n")}
+    assert set(map(tuple, table.current(before=1).collect())) == {(1, "a"), (2, "b"), (None, "n")}
+    for batch in range(2, 7):
+        table.write_batch(batch, rows((3, str(batch)), *[(None, "m")] * (batch == 2)))
+    assert set(map(tuple, table.current().collect())) == {(1, "d"), (2, "b"), (3, "6"), (None, "m")}
+    assert table.history().filter("batch = 6").count() == 4
+
+
+def plain_visits(rows: list[dict]) -> set[tuple]:
+    once = {r["event_id"]: r for r in rows if r["ip"] and r["timestamp_ms"] is not None}
+    found, last = [], {}
+    for r in sorted(once.values(), key=lambda r: (r["timestamp_ms"], r["event_id"])):
+        at, ip = r["timestamp_ms"], r["ip"]
+        if ip not in last or at - last[ip][2] >= 1_801_000:
+            last[ip] = [ip, at, at, r["utm_source"] or "direct", r["page_path"], 0]
+            found.append(last[ip])
+        last[ip][2] = at
+        last[ip][5] += 1
+    return {(ip, ts(start), ts(end), *rest) for ip, start, end, *rest in found}
+
+
+def test_stream_visits_equal_a_plain_pass_after_late_rows_and_a_restart(spark, scratch_dir):
+    pick = random.Random(5)
+    steps = [0, 1000, 1_800_999, 1_801_000, 9_000_000]
+    rows, at = [event(-1, None), event(-2, BASE_MS, None)], BASE_MS
+    for number in range(400):
+        at += pick.choice(steps)
+        tags = {"utm_source": pick.choice([None, "a", "b"]), "page_path": f"/{pick.randint(1, 5)}"}
+        rows.append(event(number, at, f"10.0.0.{pick.choice([1, 1, 1, 2, 3])}", **tags))
+    rows += pick.sample(rows, 60)  # delivered twice
+    pick.shuffle(rows)  # and in any order
+    landing, root, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "root", "ckpt"))
+    for upto in (2, 5):  # the second run goes on where the first stopped
+        for k in range(0 if upto == 2 else 2, upto):
+            _deliver(spark, landing, k, rows[k::5])
+        _run(visits.start_visits(ingest.read_event_stream(spark, landing + "/c*", 4), root, ckpt, OWN, carry_every=2))
+        delivered = [r for k in range(upto) for r in rows[k::5]]
+        found = visits.visits_table(spark, root, carry_every=2).collect()
+        assert {tuple(r) for r in found} == plain_visits(delivered) and len(found) == len(plain_visits(delivered))
 
 
 def test_merge_by_day_inserts_each_id_once_and_resumes(spark, scratch_dir):
