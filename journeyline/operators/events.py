@@ -14,6 +14,7 @@ from journeyline.functions import (
     traffic_source,
     utc_date_of_epoch_ms,
 )
+from journeyline.sources.scratch import stored
 
 LATE_AFTER_MS = 3_600_000
 
@@ -78,6 +79,29 @@ def late_event_audit(pixel: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> Da
     )
 
 
+def mistyped_tags(pixel: DataFrame) -> DataFrame:
+    """Pairs of campaign tags that are one edit apart, the rarer one first: tag, events, likely_tag, likely_events.
+
+    An edit adds, drops or replaces one character. Case and outer white space
+    don't count (``utm_spellings`` reports these). Two such tags are equal once
+    at most one character is dropped from each, so only tags that share such a
+    form are compared. Among equally frequent tags the later in the alphabet
+    counts as mistyped.
+    """
+    written = F.lower(F.btrim(F.col("utm_source"), F.lit("\t\n\x0b\x0c\r ")))
+    tags = pixel.groupBy(written.alias("tag")).agg(F.count(F.lit(1)).alias("events")).filter(F.col("tag") != "")
+    tags = stored(tags, "tags")
+    without = lambda place: F.concat(F.substring("tag", F.lit(1), place - 1), F.substring("tag", place + 1, F.length("tag")))
+    forms = F.transform(F.sequence(F.lit(1), F.length("tag")), lambda place: F.xxhash64(without(place)))
+    forms = tags.select("tag", "events", F.explode(F.array_distinct(F.array_append(forms, F.xxhash64("tag")))).alias("form"))
+    likely = forms.select(F.col("tag").alias("likely_tag"), F.col("events").alias("likely_events"), "form")
+    rarer = (F.col("events") < F.col("likely_events")) | (
+        (F.col("events") == F.col("likely_events")) & (F.col("tag") > F.col("likely_tag"))
+    )
+    pairs = forms.join(likely, "form").filter(rarer & (F.levenshtein("tag", "likely_tag") == 1))
+    return pairs.select("tag", "events", "likely_tag", "likely_events").distinct()
+
+
 def approx_visitors_by_month(pixel: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct IPs per store and UTC month, with exact event counts.
 

@@ -104,6 +104,11 @@ def shared_ip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jo.shared_ip_audit(pixel(spark, data_dir), j.orders, j.sessions)
 
 
+def mistyped_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign tags that are one edit away from a more frequent one."""
+    return ev.mistyped_tags(pixel(spark, data_dir))
+
+
 def event_log_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.event_log_span(pixel(spark, data_dir))
 

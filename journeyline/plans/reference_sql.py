@@ -656,7 +656,8 @@ parts AS (
 SELECT source, count(*) AS orders, round(coalesce(sum(order_total / sources), 0)::DECIMAL(38,8), 2)::DOUBLE AS attributed_revenue
 FROM parts GROUP BY source"""
 
-VISIT_FUNNEL = f"""WITH once AS (
+VISIT_EVENTS = f"""
+once AS (
   SELECT DISTINCT ON (event_id) *, {SOURCE} AS source
   FROM pixel_events WHERE ip IS NOT NULL AND timestamp_ms IS NOT NULL
 ),
@@ -667,7 +668,15 @@ numbered AS (
   SELECT *, count(*) FILTER (WHERE pause IS NULL OR pause >= 1801000) OVER (
       PARTITION BY ip ORDER BY timestamp_ms, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
   FROM spaced
-),
+)"""
+
+VISITS = _with(VISIT_EVENTS) + """
+SELECT ip, epoch_ms(min(timestamp_ms)) AS visit_start, epoch_ms(max(timestamp_ms)) AS visit_end,
+       first(source ORDER BY timestamp_ms, event_id) AS source, first(page_path ORDER BY timestamp_ms, event_id) AS landing_page,
+       count(*) AS events
+FROM numbered GROUP BY ip, visit"""
+
+VISIT_FUNNEL = _with(VISIT_EVENTS) + """,
 placed AS (
   SELECT ip, visit, count(*) AS orders, sum(order_total::DECIMAL(38,10)) AS revenue FROM (
     SELECT DISTINCT ON (order_id) * FROM numbered
