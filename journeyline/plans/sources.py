@@ -71,7 +71,7 @@ def backfill_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     Malformed lines are set aside with a reason.
     """
     exported = csv_exports.read_clean_jsonl(spark, _cleaned(spark, data_dir, "backfill_exports").clean_path)
-    merged = backfill.with_exported_events(pixel(spark, data_dir), exported).hint("rebalance", "event_date")
+    merged = backfill.with_exported_events(pixel(spark, data_dir), exported)
     return TableStore.for_data(spark, data_dir).write("all_events", merged, partition_by=["event_date"])
 
 

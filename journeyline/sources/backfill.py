@@ -18,12 +18,15 @@ def with_exported_events(events: DataFrame, exported: DataFrame) -> DataFrame:
     that exports lack are NULL. Neither the order of files nor adding the same
     exports again changes the result.
 
-    All rows are shuffled once, by event, and copies are combined before that.
+    Rows of ``events`` with one id are copies of each other. Whole rows are
+    shuffled once, into ranges of days and ids. Copies meet there, and a table
+    partitioned by ``event_date`` can be written from them as they are.
     """
     columns = schemas.PIXEL_EVENTS.names
     lines = exported.select("file_name", "line_no", *[c for c in columns if c in exported.columns])
-    rows = events.select(*columns).unionByName(lines, allowMissingColumns=True)
-    # A NULL file name comes first, so rows of the event table win.
-    first = F.min_by(F.struct(*columns), F.struct("file_name", "line_no")).alias("event")
-    merged = rows.groupBy("event_id").agg(first).select("event.*")
-    return merged.withColumn("event_date", utc_date_of_epoch_ms("timestamp_ms"))
+    missing = lines.join(events.select("event_id"), "event_id", "left_anti")
+    line = F.struct(*[c for c in lines.columns if c not in ("file_name", "line_no")])
+    first = missing.groupBy("event_id").agg(F.min_by(line, F.struct("file_name", "line_no")).alias("event")).select("event.*")
+    rows = events.select(*columns).unionByName(first, allowMissingColumns=True)
+    rows = rows.withColumn("event_date", utc_date_of_epoch_ms("timestamp_ms"))
+    return rows.repartitionByRange("event_date", "event_id").dropDuplicates(["event_date", "event_id"])

@@ -222,3 +222,17 @@ def test_backfilled_events(spark):
     assert found == expected
     again = backfill.with_exported_events(merged, exported.union(exported).orderBy("line_no"))
     assert {r.event_id: {k: v for k, v in r.asDict().items() if k != "event_date"} for r in again.collect()} == expected
+
+
+def test_whole_rows_are_shuffled_once_to_add_exported_events(spark):
+    sample = os.path.join(data_root(), "sf0.001")
+    events = read_table(spark, sample, "pixel_events")
+    exported = csv_exports.clean_pixel_rows(csv_exports.pixel_export_lines(read_table(spark, sample, "export_lines")))
+    merged = backfill.with_exported_events(events, exported)
+    merged.collect()
+    # Events that share a day and an id are in one partition, and a partition has few days.
+    places = merged.groupBy(F.spark_partition_id().alias("part")).agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
+    ranges = sorted((r.lo, r.hi) for r in places.filter("lo is not null").collect())
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "RebalancePartitions" not in plan
