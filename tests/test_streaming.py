@@ -159,6 +159,15 @@ def test_stream_visits_equal_a_plain_pass_after_late_rows_and_a_restart(spark, s
         assert {tuple(r) for r in found} == plain_visits(delivered) and len(found) == len(plain_visits(delivered))
 
 
+def test_stream_visits_remembers_no_events(spark, scratch_dir):
+    landing, root, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "root", "ckpt"))
+    _deliver(spark, landing, 0, [event(1, BASE_MS), event(2, BASE_MS + 1000)])
+    _deliver(spark, landing, 1, [event(1, BASE_MS)])
+    _run(visits.start_visits(ingest.read_event_stream(spark, landing + "/c*", 1), root, ckpt, OWN))
+    assert [r["events"] for r in visits.visits_table(spark, root).collect()] == [2]
+    assert os.path.exists(os.path.join(ckpt, "commits")) and not os.path.exists(os.path.join(ckpt, "state"))
+
+
 def test_merge_by_day_inserts_each_id_once_and_resumes(spark, scratch_dir):
     root = os.path.join(scratch_dir, "by_id")
     rows = [
