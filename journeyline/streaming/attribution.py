@@ -14,8 +14,8 @@ keyed by ``order_id``:
 
 The recomputation runs the batch journey operators on the stored events of
 the affected IPs, read from the event days that the affected lookbacks cover
-(each stored batch is sorted by event date, so Parquet row-group statistics
-let the scan skip older days).
+(each stored batch is sorted by event date, so Parquet statistics let the scan
+skip older days). Of an event, only what a journey needs is stored.
 The report is the batch report over the current per-order credits, whose
 exact decimal sums make it equal to the report over all events at once.
 """
@@ -34,12 +34,17 @@ from journeyline.operators import attribution as attr
 from journeyline.operators import journeys as jo
 from journeyline.operators import orders as od
 from journeyline.session import join_path
-from journeyline.streaming.batches import BatchTable
+from journeyline.streaming.batches import BATCH, BatchTable
 from journeyline.streaming.ingest import EVENT_TABLE_SCHEMA, with_event_date
 from journeyline.streaming.orders import UNIQUE_ORDER_SCHEMA
 
 MS_PER_DAY = 86_400_000
 
+#: What a journey needs of an event.
+TOUCH_SCHEMA = T.StructType(
+    [EVENT_TABLE_SCHEMA[c] for c in ("event_id", "timestamp_ms", "ip", "session_id", "page_referrer", "utm_source", "event_date")]
+)
+
 CREDIT_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
@@ -62,7 +67,7 @@ class AttributionState:
     """The stored events, order list and per-order credits under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.events = BatchTable(spark, join_path(root, "events"), [], EVENT_TABLE_SCHEMA)
+        self.events = BatchTable(spark, join_path(root, "events"), [], TOUCH_SCHEMA)
         self.conversions = BatchTable(spark, join_path(root, "conversions"), [], EVENT_TABLE_SCHEMA)
         self.orders = BatchTable(spark, join_path(root, "orders"), ["order_id"], UNIQUE_ORDER_SCHEMA)
         self.credits = BatchTable(spark, join_path(root, "credits"), ["order_id"], CREDIT_SCHEMA)
@@ -90,45 +95,40 @@ def apply_events(
     lookback_days: int = jo.LOOKBACK_DAYS,
 ) -> None:
     """Store one micro-batch of events and update the credits of the orders it can change."""
-    batch = with_event_date(batch).persist()
+    batch = with_event_date(batch)
+    timed = batch.filter(F.col("ip").isNotNull() & F.col("timestamp_ms").isNotNull())
+    state.events.write_batch(batch_id, timed.sortWithinPartitions("event_date"))
+    state.conversions.write_batch(batch_id, od.conversion_rows(batch))
+    stored = state.events.history(before=batch_id + 1)
+    conversions = state.conversions.history(before=batch_id + 1)
+
+    touched = conversions.filter(F.col(BATCH) == batch_id).select("order_id").distinct()
+    rechosen = od.unique_orders(conversions.join(touched, "order_id", "left_semi"), since)
+    state.orders.write_batch(batch_id, rechosen)
+    orders = state.orders.current(before=batch_id + 1)
+    rechosen = state.orders.history().filter(F.col(BATCH) == batch_id)
+
+    lookback_ms = F.lit(lookback_days * MS_PER_DAY)
+    arrivals = stored.filter(F.col(BATCH) == batch_id).groupBy("ip").agg(
+        F.min("timestamp_ms").alias("_first_ms"), F.max("timestamp_ms").alias("_last_ms")
+    )
+    reached = (
+        jo.journey_orders(orders)
+        .join(arrivals, "ip")
+        .filter((F.col("order_ms") >= F.col("_first_ms")) & (F.col("order_ms") - lookback_ms <= F.col("_last_ms")))
+        .select("order_id")
+    )
+    affected = orders.join(rechosen.select("order_id").unionByName(reached).distinct(), "order_id", "left_semi").persist()
     try:
-        state.events.write_batch(batch_id, batch.sortWithinPartitions("event_date"))
-        state.conversions.write_batch(batch_id, od.conversion_rows(batch))
-        stored = state.events.history(before=batch_id + 1)
-
-        touched = od.conversion_rows(batch).select("order_id").distinct()
-        conversions = state.conversions.history(before=batch_id + 1)
-        rechosen = od.unique_orders(conversions.join(touched, "order_id", "left_semi"), since)
-        state.orders.write_batch(batch_id, rechosen)
-        orders = state.orders.current(before=batch_id + 1)
-
-        lookback_ms = F.lit(lookback_days * MS_PER_DAY)
-        arrivals = batch.filter(F.col("ip").isNotNull() & F.col("timestamp_ms").isNotNull()).groupBy("ip").agg(
-            F.min("timestamp_ms").alias("_first_ms"), F.max("timestamp_ms").alias("_last_ms")
-        )
-        reached = (
-            jo.journey_orders(orders)
-            .join(arrivals, "ip")
-            .filter(
-                (F.col("order_ms") >= F.col("_first_ms"))
-                & (F.col("order_ms") - lookback_ms <= F.col("_last_ms"))
-            )
-            .select("order_id")
-        )
-        affected = orders.join(rechosen.select("order_id").unionByName(reached).distinct(), "order_id", "left_semi")
-        affected = affected.persist()
-        bounds = jo.journey_orders(affected).agg(F.min("order_ms").alias("lo"), F.max("order_ms").alias("hi")).first()
-        if bounds["lo"] is None:
+        first_ms = jo.journey_orders(affected).agg(F.min("order_ms")).first()[0]
+        if first_ms is None:
             new_credits = affected.select("order_id", F.array().cast(CREDIT_SCHEMA["credits"].dataType).alias("credits"))
         else:
-            first_day = dt.date(1970, 1, 1) + dt.timedelta(days=(bounds["lo"] // MS_PER_DAY) - lookback_days - 1)
-            ips = affected.filter(F.col("ip").isNotNull()).select("ip").distinct()
-            events = stored.filter(F.col("event_date") >= F.lit(first_day)).join(ips, "ip", "left_semi")
-            new_credits = _order_credits(affected, events, own_domain, lookback_days)
+            first_day = dt.date(1970, 1, 1) + dt.timedelta(days=first_ms // MS_PER_DAY - lookback_days - 1)
+            new_credits = _order_credits(affected, stored.filter(F.col("event_date") >= F.lit(first_day)), own_domain, lookback_days)
         state.credits.write_batch(batch_id, new_credits)
-        affected.unpersist()
     finally:
-        batch.unpersist()
+        affected.unpersist()
 
 
 def start_attribution_report(

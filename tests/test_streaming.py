@@ -240,3 +240,15 @@ def test_stream_attribution_credits_a_late_touch_inside_the_lookback(spark, scra
     assert got == want
     assert "social" in got and "print" not in got
     assert abs(sum(got.values()) - 90.0) < 0.02
+
+
+def test_stream_attribution_stores_only_what_journeys_need(spark, scratch_dir):
+    from journeyline.streaming import attribution
+
+    landing, root, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "root", "ckpt"))
+    _deliver(spark, landing, 0, [event(1, BASE_MS - 1000, utm_source="a"), event(2, None), order(3, BASE_MS, 31, total=9.0)])
+    _run(attribution.start_attribution_report(ingest.read_event_stream(spark, landing + "/c*", 1), root, ckpt, OWN))
+    stored = spark.read.parquet(os.path.join(root, "events"))
+    assert "user_agent" not in stored.columns and "page_path" not in stored.columns
+    assert sorted(r["event_id"] for r in stored.collect()) == [1, 3]
+    assert [tuple(r) for r in attribution.revenue_by_source_table(spark, root).collect()] == [("a", 9.0)]
